@@ -63,9 +63,9 @@ def normalise_source(
             col = F.when(~F.isnan(col), col)
         elif dtype == "bigint":
             if isinstance(src_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-                col = F.when(
-                    col.isNull(), F.raise_error(F.lit(f"{source}.{name}: missing value"))
-                ).otherwise(col.cast("bigint"))
+                # Integral already; missing values are found by ``require_integers``
+                # so that filters on these columns still reach the scan.
+                col = col.cast("bigint")
             else:
                 col = _integral(col, name, source)
         else:
@@ -74,6 +74,29 @@ def normalise_source(
     return df.select(*out)
 
 
+def integer_columns(source: str) -> list[str]:
+    """Declared integer columns of a source that must always be present."""
+    lenient = set(LENIENT_NUMERIC.get(source, []))
+    return [name for name, dtype in RAW_SOURCES[source] if dtype == "bigint" and name not in lenient]
+
+
+def require_integers(raw: dict[str, DataFrame]) -> None:
+    """Fail when a declared integer column of any source holds a missing value.
+
+    One aggregate per source over its integer columns only (column pruning
+    keeps the scans narrow).
+    """
+    problems = []
+    for source, df in raw.items():
+        cols = integer_columns(source)
+        if not cols:
+            continue
+        row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+        problems += [f"{source}.{c}: {row[c]} missing" for c in cols if row[c]]
+    if problems:
+        raise ValueError("integer columns must be present and integral: " + "; ".join(problems))
+
+
 def read_raw_parquet(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
     """Read one raw source stored as the parquet table ``raw_<source>.parquet``."""
     path = os.path.join(base_dir, f"{RAW_TABLE_NAMES[source]}.parquet")
