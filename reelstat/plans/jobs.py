@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import cleaning
+from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import reports
+from reelstat.plans import profiles, reports
 from reelstat.sources import read_raw_sources
+from reelstat.sources.raw import require_integers
 
 # Reference instant of the monthly volume report when run as a job, so that
 # repeated runs agree; the report itself defaults to the current time.
@@ -179,3 +180,70 @@ def genre_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.yearly_summary(open_tables(spark, base_dir))
+
+
+# ------------------------------------------------------------ wide reports and ranked lists
+
+
+def genre_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.genre_scorecard(open_tables(spark, base_dir))
+
+
+def user_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.user_scorecard(open_tables(spark, base_dir))
+
+
+def movie_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.movie_scorecard(open_tables(spark, base_dir))
+
+
+def genre_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.genre_year_trend(open_tables(spark, base_dir))
+
+
+def movie_top_genome_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.movie_top_genome_tags(open_tables(spark, base_dir))
+
+
+def movie_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.movie_top_tags(open_tables(spark, base_dir))
+
+
+def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.user_genre_affinity(open_tables(spark, base_dir))
+
+
+def tag_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.tag_usage(open_tables(spark, base_dir))
+
+
+def genome_tag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.genome_tag_coverage(open_tables(spark, base_dir))
+
+
+def rater_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.rater_type_summary(open_tables(spark, base_dir))
+
+
+# ------------------------------------------------------------ reading, sampling and quality
+
+
+def raw_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the six sources (failing on a missing source, column or integer) and report them."""
+    raw = read_raw_sources(spark, base_dir)
+    require_integers(raw)
+    return quality.ingest_report(raw)
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.table_profile(read_raw_sources(spark, base_dir))
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.constraint_violations(open_tables(spark, base_dir).tables())
+
+
+def exact_sample(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int = 42) -> DataFrame:
+    """Seeded sample of exactly min(n, rows) raw rating rows, in file order."""
+    ratings = read_raw_sources(spark, base_dir, sources=["ratings"])["ratings"]
+    return sampling.exact_sample(ratings, n, seed)

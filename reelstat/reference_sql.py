@@ -32,6 +32,12 @@ def report_sql(name: str) -> str:
     return f"{clean_tables_prefix()}\n{body}"
 
 
+def operator_sql(name: str) -> str:
+    """SQL returning one data-quality or cleaning summary, over the clean tables."""
+    body = _read("reelstat.operators", f"{name}.sql")
+    return f"{clean_tables_prefix()}\n{body}"
+
+
 def available_reports() -> list[str]:
     files = resources.files("reelstat.plans.sql").iterdir()
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql"))

@@ -10,7 +10,20 @@ from tests.conftest import data_root
 from tests.helpers import assert_same
 
 REPORTS = available_reports()
-UNORDERED = {"movie_stats", "table_row_counts"}
+# Reports whose rows come in no particular order.
+UNORDERED = {
+    "movie_stats",
+    "table_row_counts",
+    "genre_scorecard",
+    "user_scorecard",
+    "movie_scorecard",
+    "movie_top_genome_tags",
+    "movie_top_tags",
+    "user_genre_affinity",
+    "tag_usage",
+    "genome_tag_coverage",
+    "rater_type_summary",
+}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
