@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import profiles, reports
+from reelstat.plans import pipeline, profiles, reports
+from reelstat.session import fresh_dir
 from reelstat.sources import read_raw_sources
 from reelstat.sources.raw import require_integers
 
@@ -247,3 +248,33 @@ def exact_sample(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int
     """Seeded sample of exactly min(n, rows) raw rating rows, in file order."""
     ratings = read_raw_sources(spark, base_dir, sources=["ratings"])["ratings"]
     return sampling.exact_sample(ratings, n, seed)
+
+
+# ------------------------------------------------------------ refresh pipelines
+# Each run publishes into a new warehouse folder under the shared checkpoint
+# folder of the session, so runs never interfere with each other.
+
+
+def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean, validate and publish all eight tables; (tbl, rows) of the new version."""
+    warehouse = fresh_dir(spark, "warehouse")
+    return pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
+
+
+def sampled_refresh(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int = 42) -> DataFrame:
+    """Sample ratings and genome scores to n rows (seeded), then refresh as above."""
+    warehouse = fresh_dir(spark, "warehouse")
+    return pipeline.sampled_refresh(spark, read_raw_sources(spark, base_dir), warehouse, n, seed)
+
+
+def weekly_staged_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract, transform, load and summary reports with stage snapshots; stage row counts."""
+    counts, _, _ = pipeline.staged_run(spark, base_dir, fresh_dir(spark, "run"), fresh_dir(spark, "warehouse"))
+    return counts
+
+
+def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the tables, then write the twenty-two reports as CSV files; (report, file, rows)."""
+    warehouse = fresh_dir(spark, "warehouse")
+    pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
+    return pipeline.analytics_export(spark, warehouse, fresh_dir(spark, "export"))
