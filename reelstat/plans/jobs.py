@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import pipeline, profiles, reports
+from reelstat.plans import approx, pipeline, profiles, reports
 from reelstat.session import fresh_dir
 from reelstat.sources import read_raw_sources
 from reelstat.sources.raw import require_integers
@@ -278,3 +278,18 @@ def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse = fresh_dir(spark, "warehouse")
     pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
     return pipeline.analytics_export(spark, warehouse, fresh_dir(spark, "export"))
+
+
+# ------------------------------------------------------------ approximate reports
+
+
+def yearly_rating_trend_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.yearly_rating_trend_approx(open_tables(spark, base_dir))
+
+
+def genre_popularity_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.genre_popularity_approx(open_tables(spark, base_dir))
+
+
+def genre_rating_quartiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.genre_rating_quartiles_approx(open_tables(spark, base_dir))
