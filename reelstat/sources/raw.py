@@ -133,8 +133,6 @@ def read_raw_csv(spark: SparkSession, base_dir: str, source: str, multiline: boo
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
     )
