@@ -17,7 +17,7 @@ from reelstat.operators.cleaning import CleanTables
 from reelstat.plans import approx, pipeline, profiles, reports
 from reelstat.session import fresh_dir
 from reelstat.sources import read_raw_sources
-from reelstat.sources.raw import require_integers
+from reelstat.sources.raw import read_raw_rows, require_integers
 
 # Reference instant of the monthly volume report when run as a job, so that
 # repeated runs agree; the report itself defaults to the current time.
@@ -245,9 +245,8 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exact_sample(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int = 42) -> DataFrame:
-    """Seeded sample of exactly min(n, rows) raw rating rows, in file order."""
-    ratings = read_raw_sources(spark, base_dir, sources=["ratings"])["ratings"]
-    return sampling.exact_sample(ratings, n, seed)
+    """Seeded sample of exactly min(n, rows) raw rating rows, unchanged, in file order."""
+    return sampling.exact_sample(read_raw_rows(spark, base_dir, "ratings"), n, seed)
 
 
 # ------------------------------------------------------------ refresh pipelines

@@ -142,6 +142,22 @@ def read_raw_csv(spark: SparkSession, base_dir: str, source: str, multiline: boo
     return df
 
 
+def read_raw_rows(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
+    """One raw parquet source bound by column name, values exactly as stored.
+
+    Unlike ``read_raw_sources`` no missing-value rule is applied; this is the
+    form to hand back when raw rows must be returned unchanged.
+    """
+    df = read_raw_parquet(spark, base_dir, source)
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for name, dtype in RAW_SOURCES[source]:
+        if name.lower() not in present:
+            raise MissingSourceError(f"source {source!r} lacks column {name!r}")
+        cols.append(F.col(f"`{present[name.lower()]}`").cast(dtype).alias(name))
+    return df.select(*cols)
+
+
 def read_raw_sources(
     spark: SparkSession,
     base_dir: str,

@@ -217,6 +217,11 @@ def run_rating_stream(
     Rerunning with the same ``out_dir`` and ``checkpoint_dir`` resumes from the
     last committed batch without losing or repeating events.
     """
+    # Every key ever seen stays in state, so state must live on disk (RocksDB),
+    # not in executor memory; a cluster may have chosen a provider already.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(provider):
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     sink = RatingStreamSink(movies, out_dir)
     query = (
         first_arrivals(read_rating_stream(spark, source_dir, files_per_batch))
