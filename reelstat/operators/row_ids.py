@@ -28,8 +28,9 @@ def dense_row_ids(
     or any deterministic expression (when any assignment will do). Block sizes
     bound the work of one window task, so they must not be skewed; callers
     derive blocks from a position range or from a hash of the row.
-    The table of block sizes holds one row per block and is joined back with
-    a broadcast, whose size is bounded by the number of blocks.
+    The table of block sizes holds one row per block; it is joined back on
+    the block, which the numbered rows are already partitioned by, so only
+    the small offsets table moves (the optimizer broadcasts it when small).
     """
     blocked = df.withColumn(_BLOCK, block_of)
     sizes = blocked.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("__n"))
@@ -41,7 +42,7 @@ def dense_row_ids(
         _LOCAL, F.row_number().over(Window.partitionBy(_BLOCK).orderBy(*order_cols))
     )
     return (
-        local.join(F.broadcast(offsets), _BLOCK)
+        local.join(offsets, _BLOCK)
         .withColumn(id_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint"))
         .drop(_BLOCK, _LOCAL, _OFFSET)
     )

@@ -17,7 +17,7 @@ filter keeps exactly n rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = "__sample_key"
@@ -27,10 +27,22 @@ PREFIX_BITS = 16
 SMALL_BUCKET = 50_000
 
 
-def with_copy_numbers(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Number identical rows 1, 2, ... so that repeated rows get distinct identities."""
-    same = Window.partitionBy(*cols).orderBy(*cols)
-    return df.withColumn(COPY, F.row_number().over(same))
+def with_copy_numbers(df: DataFrame, cols: list[str], chunk: int = 1 << 20) -> DataFrame:
+    """Number identical rows 1, 2, ... so that repeated rows get distinct identities.
+
+    Identical rows are indistinguishable, so each distinct row is counted
+    (partial aggregation collapses a hot row before the shuffle) and its copy
+    numbers are generated again: first in chunks of ``chunk`` copies, which are
+    spread over tasks, then within each chunk. No task generates more than
+    ``chunk`` copies of one row, however often it repeats.
+    """
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__c"))
+    last_chunk = F.floor((F.col("__c") - 1) / F.lit(chunk)).cast("long")
+    chunks = counts.select(*cols, "__c", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("__k"))
+    spread = chunks.repartition("__k", *cols)
+    first = F.col("__k") * chunk + 1
+    last = F.least(F.col("__c"), (F.col("__k") + 1) * chunk)
+    return spread.select(*cols, F.explode(F.sequence(first, last)).alias(COPY))
 
 
 def sample_keys(df: DataFrame, identity: list[str], seed: int) -> DataFrame:

@@ -35,16 +35,22 @@ def build_session(master: str | None = None, app_name: str = "reelstat", conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach; it is read from the
-    session. Only when the setting is absent (a local session) is a fresh
-    local folder chosen and recorded.
+    On a cluster that folder must be reachable by every executor and is read
+    from the session. Only a local session without the setting gets a fresh
+    local folder; a cluster session without it is an error, because a
+    machine-local folder would not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="reelstat-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)
         except Exception:
+            # Core settings may be read-only at run time; the context's
+            # checkpoint folder below is what the jobs use.
             pass
     spark.sparkContext.setCheckpointDir(root)
     return root
