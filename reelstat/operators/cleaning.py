@@ -136,16 +136,17 @@ def rating_in_range(col: Column) -> Column:
     return col.between(RATING_MIN, RATING_MAX)
 
 
-def clean_rating_events(raw_ratings: DataFrame, movie_ids: DataFrame) -> DataFrame:
-    """Surviving rating events without row ids.
+def rating_candidates(raw_ratings: DataFrame) -> DataFrame:
+    """Rating events that pass every rule except the known-movie check.
 
     Columns: userId, movieId, rating DECIMAL(3,1), rating_date, line_no.
     Duplicates are removed before the value checks, so a valid repeat behind
-    an invalid first row is lost with it.
+    an invalid first row is lost with it. Reports that aggregate per movie
+    apply the known-movie check to their per-movie rows instead of to every
+    event, which is equivalent and joins far fewer rows.
     """
     first = first_rating_per_event(raw_ratings)
     kept = first.where(F.col("rating").isNotNull() & rating_in_range(F.col("rating")))
-    kept = kept.join(movie_ids, "movieId", "left_semi")
     return kept.select(
         "userId",
         "movieId",
@@ -155,6 +156,11 @@ def clean_rating_events(raw_ratings: DataFrame, movie_ids: DataFrame) -> DataFra
     )
 
 
+def clean_rating_events(raw_ratings: DataFrame, movie_ids: DataFrame) -> DataFrame:
+    """Surviving rating events without row ids (candidates of known movies)."""
+    return rating_candidates(raw_ratings).join(movie_ids, "movieId", "left_semi")
+
+
 def number_ratings(events: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """ratingId = 1, 2, ... in line_no order, over blocks of consecutive positions."""
     numbered = dense_row_ids(events, "ratingId", ["line_no"], position_blocks("line_no", rows_per_block))
@@ -268,10 +274,17 @@ class CleanTables:
     def movie_genres(self) -> DataFrame:
         return self._get("movie_genres", lambda: clean_movie_genres(self.genre_pieces, self.genres))
 
+    @property
+    def rating_candidates(self) -> DataFrame:
+        """Rating events before the known-movie check (see ``rating_candidates``)."""
+        return self._get("rating_candidates", lambda: rating_candidates(self.raw["ratings"]))
+
     @property
     def rating_events(self) -> DataFrame:
         """Clean ratings without ratingId (what the analytics read)."""
-        return self._get("rating_events", lambda: clean_rating_events(self.raw["ratings"], self.movie_ids))
+        return self._get(
+            "rating_events", lambda: self.rating_candidates.join(self.movie_ids, "movieId", "left_semi")
+        )
 
     @property
     def ratings(self) -> DataFrame:

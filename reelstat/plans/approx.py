@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans.base import avg3, genre_pairs_frame, genre_totals, movie_rating_stats, rating_year, with_tenths
+from reelstat.plans.base import avg3, genre_pairs_frame, genre_totals, known_movie_stats, rating_year, with_tenths
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5%
 # error is a five-sigma event.
@@ -44,7 +44,7 @@ def yearly_rating_trend_approx(t: CleanTables, rsd: float = DISTINCT_RSD) -> Dat
 
 
 def genre_popularity_approx(t: CleanTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    pairs = genre_pairs_frame(t.rating_events, t.movie_genres)
+    pairs = genre_pairs_frame(t.rating_candidates, t.movie_genres)
     sketches = pairs.groupBy("genreId").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("r10").alias("s10"),
@@ -65,11 +65,11 @@ def genre_popularity_approx(t: CleanTables, rsd: float = DISTINCT_RSD) -> DataFr
 
 
 def genre_rating_quartiles_approx(t: CleanTables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    pairs = genre_pairs_frame(t.rating_events, t.movie_genres)
+    pairs = genre_pairs_frame(t.rating_candidates, t.movie_genres)
     q = pairs.groupBy("genreId").agg(
         F.percentile_approx((F.col("r10") / 10).cast("double"), [0.25, 0.5, 0.75], accuracy).alias("q")
     )
-    totals = genre_totals(movie_rating_stats(t.rating_events), t.movie_genres)
+    totals = genre_totals(known_movie_stats(t), t.movie_genres)
     return (
         totals.join(q, "genreId")
         .join(F.broadcast(t.genres), "genreId")

@@ -50,6 +50,15 @@ def movie_rating_stats(events: DataFrame) -> DataFrame:
     )
 
 
+def known_movie_stats(t) -> DataFrame:
+    """Per rated movie of the catalogue: the aggregate of ``movie_rating_stats``.
+
+    Events are aggregated per movie before the known-movie check, which then
+    joins one row per movie instead of every event.
+    """
+    return movie_rating_stats(t.rating_candidates).join(t.movie_ids, "movieId", "left_semi")
+
+
 def user_rating_stats(events: DataFrame) -> DataFrame:
     """Per user: n, s10, min/max rating, first/last rating date."""
     return (
@@ -75,9 +84,11 @@ def global_moments(events: DataFrame) -> tuple[Column, Column]:
 def genre_pairs_frame(events: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Each rating once per genre of its movie: userId, movieId, genreId, r10, rating_date.
 
-    The bridge is joined on movieId. The optimizer broadcasts it when its
-    measured size is below the broadcast threshold; otherwise it shuffles both
-    sides and adaptive execution splits the partitions of hot movies.
+    The bridge only holds catalogue movies, so rating candidates can be passed
+    here directly: the join itself drops unknown movies. The optimizer
+    broadcasts the bridge when its measured size is below the broadcast
+    threshold; otherwise it shuffles both sides and adaptive execution splits
+    the partitions of hot movies.
     """
     return with_tenths(events).join(movie_genres, "movieId").select(
         "userId", "movieId", "genreId", "r10", "rating_date"
@@ -112,6 +123,9 @@ def genre_distinct_users(pairs: DataFrame) -> DataFrame:
 def genre_rating_histogram(events: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Per (genreId, rating): pair count, from a per-(movie, rating) histogram.
 
+    Like ``genre_pairs_frame`` this accepts rating candidates: the bridge join
+    drops unknown movies.
+
     Ratings take few distinct values, so the histogram is small whatever the
     number of events; exact percentiles are computed from it with weights.
     """

@@ -15,8 +15,8 @@ from reelstat.operators.cleaning import CleanTables
 from reelstat.plans.base import (
     avg3,
     genre_pairs_frame,
+    known_movie_stats,
     mean,
-    movie_rating_stats,
     rating_year,
 )
 from reelstat.plans.reports import (
@@ -76,9 +76,10 @@ def user_scorecard(
 
 def movie_scorecard(t: CleanTables) -> DataFrame:
     """One row per catalogue movie: rating statistics, reach, tags, genres and external ids."""
-    stats = movie_rating_stats(t.rating_events)
+    stats = known_movie_stats(t)
+    # Movies are joined from the catalogue side, so candidates suffice here.
     users = (
-        t.rating_events.select("movieId", "userId")
+        t.rating_candidates.select("movieId", "userId")
         .distinct()
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("distinct_users"))
@@ -119,7 +120,7 @@ def movie_scorecard(t: CleanTables) -> DataFrame:
 
 def genre_year_trend(t: CleanTables) -> DataFrame:
     """Per genre and calendar year of rating: volume, mean and distinct users."""
-    pairs = genre_pairs_frame(t.rating_events, t.movie_genres).withColumn("rating_year", rating_year())
+    pairs = genre_pairs_frame(t.rating_candidates, t.movie_genres).withColumn("rating_year", rating_year())
     per_user = pairs.groupBy("genreId", "rating_year", "userId").agg(
         F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10")
     )

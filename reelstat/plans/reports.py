@@ -30,7 +30,7 @@ from reelstat.plans.base import (
     genre_totals,
     global_moments,
     mean,
-    movie_rating_stats,
+    known_movie_stats,
     rating_year,
     user_rating_stats,
     with_tenths,
@@ -55,7 +55,7 @@ def _with_titles(top: DataFrame, movies: DataFrame, cols: list[str]) -> DataFram
 
 # 1
 def top_rated_movies(t: CleanTables, min_ratings: int = 500, n: int = 20) -> DataFrame:
-    stats = movie_rating_stats(t.rating_events).where(F.col("n") >= min_ratings)
+    stats = known_movie_stats(t).where(F.col("n") >= min_ratings)
     ranked = stats.select(
         "movieId",
         F.col("n").alias("total_ratings"),
@@ -115,8 +115,8 @@ def yearly_rating_trend(t: CleanTables) -> DataFrame:
 
 def _genre_stats(t: CleanTables) -> DataFrame:
     """genreId, genreName, n, s10, movie_count, distinct_users per genre with pairs."""
-    totals = genre_totals(movie_rating_stats(t.rating_events), t.movie_genres)
-    users = genre_distinct_users(genre_pairs_frame(t.rating_events, t.movie_genres))
+    totals = genre_totals(known_movie_stats(t), t.movie_genres)
+    users = genre_distinct_users(genre_pairs_frame(t.rating_candidates, t.movie_genres))
     # genres holds one row per vocabulary name: a bounded broadcast.
     return totals.join(users, "genreId").join(F.broadcast(t.genres), "genreId")
 
@@ -133,7 +133,7 @@ def genre_popularity(t: CleanTables) -> DataFrame:
 
 
 def _genre_means(t: CleanTables) -> DataFrame:
-    totals = genre_totals(movie_rating_stats(t.rating_events), t.movie_genres)
+    totals = genre_totals(known_movie_stats(t), t.movie_genres)
     return totals.join(F.broadcast(t.genres), "genreId")
 
 
@@ -154,7 +154,7 @@ def genre_rating_rank(t: CleanTables) -> DataFrame:
 
 # 6
 def most_rated_movies(t: CleanTables, n: int = 10) -> DataFrame:
-    stats = movie_rating_stats(t.rating_events).select(
+    stats = known_movie_stats(t).select(
         "movieId", F.col("n").alias("total_ratings"), avg3().alias("avg_rating")
     )
     order = [F.desc("total_ratings"), F.asc("movieId")]
@@ -210,7 +210,8 @@ def top_movie_tags(t: CleanTables, n: int = 50) -> DataFrame:
 
 # 10
 def unrated_movies(t: CleanTables) -> DataFrame:
-    rated = t.rating_events.select("movieId").distinct()
+    # Unknown movies never match a catalogue row, so candidates suffice here.
+    rated = t.rating_candidates.select("movieId").distinct()
     return (
         t.movies.join(rated, "movieId", "left_anti")
         .select("movieId", "title", "release_year")
@@ -285,7 +286,7 @@ def top_genome_tags(t: CleanTables, min_relevance: float = 0.8, n: int = 30) ->
 
 def _release_stats(t: CleanTables) -> DataFrame:
     """Per rated movie with a release year: release_year, n, s10."""
-    stats = movie_rating_stats(t.rating_events).select("movieId", "n", "s10")
+    stats = known_movie_stats(t).select("movieId", "n", "s10")
     return stats.join(t.movies.where(F.col("release_year").isNotNull()).select("movieId", "release_year"), "movieId")
 
 
@@ -302,7 +303,7 @@ def decade_ratings(t: CleanTables) -> DataFrame:
 
 def user_genre_stats(t: CleanTables) -> DataFrame:
     """Per (userId, genreId): pairs n and s10 (partial aggregation after the bridge join)."""
-    pairs = genre_pairs_frame(t.rating_events, t.movie_genres)
+    pairs = genre_pairs_frame(t.rating_candidates, t.movie_genres)
     return pairs.groupBy("userId", "genreId").agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
 
 
@@ -372,7 +373,7 @@ def weekday_ratings(t: CleanTables) -> DataFrame:
 
 # 18
 def controversial_movies(t: CleanTables, min_ratings: int = 200, n: int = 25) -> DataFrame:
-    stats = movie_rating_stats(t.rating_events).where(F.col("n") >= min_ratings)
+    stats = known_movie_stats(t).where(F.col("n") >= min_ratings)
     sd = sample_stddev_from_tenths(F.col("n"), F.col("s10"), F.col("q10"))
     ranked = stats.select(
         "movieId",
@@ -409,7 +410,7 @@ def _round_stddev(n, s10, q10, sd):
 
 def _genre_quartiles(t: CleanTables) -> DataFrame:
     """Exact continuous quartiles per genre from the weighted rating histogram."""
-    hist = genre_rating_histogram(t.rating_events, t.movie_genres)
+    hist = genre_rating_histogram(t.rating_candidates, t.movie_genres)
     q = hist.groupBy("genreId").agg(
         F.percentile(F.col("rating").cast("double"), [0.25, 0.5, 0.75], F.col("cnt")).alias("q")
     )
@@ -436,7 +437,7 @@ def genre_rating_quartiles(t: CleanTables) -> DataFrame:
 
 # 20
 def best_movie_per_genre(t: CleanTables, min_ratings: int = 50, k: int = 1) -> DataFrame:
-    candidates = movie_rating_stats(t.rating_events).where(F.col("n") >= min_ratings).select("movieId", "n", "s10")
+    candidates = known_movie_stats(t).where(F.col("n") >= min_ratings).select("movieId", "n", "s10")
     per_genre = candidates.join(t.movie_genres, "movieId").withColumn("__mean", mean())
     rank = Window.partitionBy("genreId").orderBy(F.desc("__mean"), F.desc("n"), F.asc("movieId"))
     winners = per_genre.withColumn("__rn", F.row_number().over(rank)).where(F.col("__rn") <= k)
@@ -515,7 +516,7 @@ def release_year_ratings(t: CleanTables, min_year: int = 1950, min_ratings: int
 
 # 23 (the movie statistics view)
 def movie_stats(t: CleanTables) -> DataFrame:
-    stats = movie_rating_stats(t.rating_events)
+    stats = known_movie_stats(t)
     return t.movies.join(stats, "movieId", "left").select(
         "movieId",
         "title",
@@ -546,7 +547,7 @@ def table_row_counts(t: CleanTables) -> DataFrame:
 
 def _title_stats(t: CleanTables) -> DataFrame:
     """Per cleaned title (remakes merged, null title one group): n, s10."""
-    stats = movie_rating_stats(t.rating_events).select("movieId", "n", "s10")
+    stats = known_movie_stats(t).select("movieId", "n", "s10")
     return (
         stats.join(t.movies.select("movieId", "title"), "movieId")
         .groupBy("title")
