@@ -122,11 +122,11 @@ def clean_movie_genres(pieces: DataFrame, genres: DataFrame) -> DataFrame:
 
 def first_rating_per_event(raw_ratings: DataFrame) -> DataFrame:
     """The first raw row per (userId, movieId, timestamp): rating and line_no of that row."""
-    # Keys are nearly unique, so rows are hash-partitioned on the key first and
-    # the aggregation runs after the shuffle instead of building map-side
-    # hash tables that would not shrink anything.
+    # Partial aggregation before the shuffle collapses repeats of a key inside
+    # each task, so even a key repeated on a large share of the rows reaches
+    # its reducer as one row per task.
     keys = ["userId", "movieId", "timestamp"]
-    return raw_ratings.repartition(*keys).groupBy(*keys).agg(
+    return raw_ratings.groupBy(*keys).agg(
         F.min_by("rating", "line_no").alias("rating"),
         F.min("line_no").alias("line_no"),
     )
@@ -366,7 +366,7 @@ def drop_counts(raw: dict[str, DataFrame]) -> DataFrame:
     parts.append(_stack("movies", m, {"duplicate_key": F.sum(F.col("__copies") - 1)}))
 
     keys = ["userId", "movieId", "timestamp"]
-    r = raw["ratings"].repartition(*keys).groupBy(*keys).agg(
+    r = raw["ratings"].groupBy(*keys).agg(
         F.min_by("rating", "line_no").alias("rating"), F.count(F.lit(1)).alias("__copies")
     )
     r = _known(r, movie_ids, "movieId", "__known")
