@@ -139,8 +139,9 @@ def rating_in_range(col: Column) -> Column:
 def rating_candidates(raw_ratings: DataFrame) -> DataFrame:
     """Rating events that pass every rule except the known-movie check.
 
-    Columns: userId, movieId, rating DECIMAL(3,1), rating_date, line_no.
-    Duplicates are removed before the value checks, so a valid repeat behind
+    Columns: userId, movieId, rating DECIMAL(3,1), rating_date, line_no and
+    the raw epoch ``timestamp`` (kept so that time-window filters reach the
+    parquet scan as plain comparisons). Duplicates are removed before the value checks, so a valid repeat behind
     an invalid first row is lost with it. Reports that aggregate per movie
     apply the known-movie check to their per-movie rows instead of to every
     event, which is equivalent and joins far fewer rows.
@@ -153,6 +154,7 @@ def rating_candidates(raw_ratings: DataFrame) -> DataFrame:
         F.col("rating").cast("decimal(3,1)").alias("rating"),
         epoch_to_ntz("timestamp").alias("rating_date"),
         "line_no",
+        "timestamp",
     )
 
 

@@ -185,9 +185,31 @@ def cutoff_instant(as_of: dt.datetime | None, years: int):
     return base - F.make_ym_interval(F.lit(years), F.lit(0))
 
 
+def _since(events: DataFrame, as_of: dt.datetime | None, years: int) -> DataFrame:
+    """Events at or after the cutoff.
+
+    With a fixed ``as_of`` and the raw epoch column available, the cutoff is
+    compared with the epoch seconds themselves, a plain comparison that the
+    parquet scan can use to skip row groups (rows arrive roughly in time order).
+    """
+    if as_of is not None and "timestamp" in events.columns:
+        start = _shift_years(as_of, years)
+        seconds = int((start - dt.datetime(1970, 1, 1)).total_seconds())
+        return events.where(F.col("timestamp") >= F.lit(seconds))
+    return events.where(F.col("rating_date") >= cutoff_instant(as_of, years))
+
+
+def _shift_years(value: dt.datetime, years: int) -> dt.datetime:
+    """Same wall time ``years`` calendar years earlier; 29 February becomes 28."""
+    try:
+        return value.replace(year=value.year - years)
+    except ValueError:
+        return value.replace(year=value.year - years, day=28)
+
+
 # 8
 def monthly_rating_volume(t: CleanTables, years: int = 5, as_of: dt.datetime | None = None) -> DataFrame:
-    ev = with_tenths(t.rating_events).where(F.col("rating_date") >= cutoff_instant(as_of, years))
+    ev = _since(with_tenths(t.rating_events), as_of, years)
     return (
         ev.groupBy(F.year("rating_date").cast("int").alias("yr"), F.month("rating_date").cast("int").alias("mo"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))

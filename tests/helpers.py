@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-from reelstat.reference_sql import RAW_VIEWS
+from reelstat.duckdb_sql import RAW_VIEWS
 
 
 def duck(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from reelstat.operators.cleaning import CleanTables, drop_counts
-from reelstat.reference_sql import clean_table_sql
+from reelstat.duckdb_sql import clean_table_sql
 from reelstat.sources import read_raw_sources
-from tests.helpers import assert_same, duck
+from tests.helpers import assert_same
 
 TABLES = ["movies", "genres", "movie_genres", "links", "genome_tags", "genome_scores", "ratings"]
 
@@ -21,12 +21,12 @@ def dataset(request, spark):
 
 
 @pytest.mark.parametrize("table", TABLES)
-def test_clean_table_matches_reference(dataset, table):
+def test_clean_table_matches_sql(dataset, table):
     base, tables = dataset
     assert_same(tables.table(table), base, clean_table_sql(table))
 
 
-def test_clean_tags_match_reference_without_row_ids(dataset):
+def test_clean_tags_match_sql_without_row_ids(dataset):
     base, tables = dataset
     tags = tables.tags
     sql = clean_table_sql("tags").replace("SELECT * FROM tags", "SELECT userId, movieId, tag, tag_date FROM tags")

@@ -62,3 +62,11 @@ def test_ratings_are_read_with_pruned_columns(tables):
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:double,timestamp:bigint,line_no:bigint>" in text
     text = reports.external_id_coverage(tables)._jdf.queryExecution().sparkPlan().toString()
     assert "raw_ratings" not in text
+
+
+def test_monthly_window_reaches_the_parquet_scan(tables):
+    import datetime as dt
+
+    df = reports.monthly_rating_volume(tables, as_of=dt.datetime(2021, 1, 1))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp,1451606400)" in text

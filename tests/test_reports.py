@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelstat.plans import jobs
-from reelstat.reference_sql import available_reports, report_sql
+from reelstat.duckdb_sql import available_reports, report_sql
 from tests.conftest import data_root
 from tests.helpers import assert_same
 
@@ -28,7 +28,7 @@ UNORDERED = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference(spark, name, dataset):
+def test_report_matches_sql(spark, name, dataset):
     base = str(data_root() / dataset)
     df = getattr(jobs, name)(spark, base)
     assert_same(df, base, report_sql(name), ordered=name not in UNORDERED)
