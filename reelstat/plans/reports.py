@@ -219,10 +219,10 @@ def monthly_rating_volume(t: CleanTables, years: int = 5, as_of: dt.datetime | N
 
 
 # 9
-def top_movie_tags(t: CleanTables, n: int = 50) -> DataFrame:
+def top_movie_tags(t: CleanTables, n: int = 50, collation: str | None = None) -> DataFrame:
     per_movie = t.tag_rows.groupBy("movieId", "tag").agg(F.count(F.lit(1)).alias("cnt"))
     per_title = (
-        per_movie.join(t.movies.select("movieId", "title"), "movieId")
+        per_movie.join(_titles(t, collation), "movieId")
         .groupBy("title", "tag")
         .agg(F.sum("cnt").alias("tag_count"))
     )
@@ -567,21 +567,31 @@ def table_row_counts(t: CleanTables) -> DataFrame:
     return out
 
 
-def _title_stats(t: CleanTables) -> DataFrame:
+def _titles(t: CleanTables, collation: str | None) -> DataFrame:
+    """movieId and title, the title compared under ``collation`` when one is given.
+
+    Titles compare exactly by default; a collation such as ``UTF8_LCASE_RTRIM``
+    merges titles that differ only in letter case or trailing spaces.
+    """
+    title = F.col("title") if collation is None else F.collate("title", collation)
+    return t.movies.select("movieId", title.alias("title"))
+
+
+def _title_stats(t: CleanTables, collation: str | None = None) -> DataFrame:
     """Per cleaned title (remakes merged, null title one group): n, s10."""
     stats = known_movie_stats(t).select("movieId", "n", "s10")
     return (
-        stats.join(t.movies.select("movieId", "title"), "movieId")
+        stats.join(_titles(t, collation), "movieId")
         .groupBy("title")
         .agg(F.sum("n").alias("n"), F.sum("s10").alias("s10"))
     )
 
 
 # 25
-def most_rated_titles(t: CleanTables, n: int = 5) -> DataFrame:
+def most_rated_titles(t: CleanTables, n: int = 5, collation: str | None = None) -> DataFrame:
     order = [F.desc("cnt"), F.asc_nulls_first("title")]
     return (
-        _title_stats(t)
+        _title_stats(t, collation)
         .select("title", F.col("n").alias("cnt"), mean().alias("avg_rt"))
         .orderBy(*order)
         .limit(n)
@@ -589,10 +599,12 @@ def most_rated_titles(t: CleanTables, n: int = 5) -> DataFrame:
 
 
 # 26
-def top_rated_titles(t: CleanTables, min_ratings: int = 200, n: int = 10) -> DataFrame:
+def top_rated_titles(
+    t: CleanTables, min_ratings: int = 200, n: int = 10, collation: str | None = None
+) -> DataFrame:
     order = [F.desc("avg_rating"), F.asc_nulls_first("title")]
     return (
-        _title_stats(t)
+        _title_stats(t, collation)
         .where(F.col("n") >= min_ratings)
         .select("title", F.col("n").alias("total_ratings"), avg3().alias("avg_rating"))
         .orderBy(*order)

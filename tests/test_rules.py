@@ -209,3 +209,13 @@ def test_missing_source_column_fails(spark):
     bad = spark.createDataFrame([(1, "x")], "movieId bigint, title string")
     with pytest.raises(MissingSourceError):
         normalise_source(bad, "movies")
+
+
+def test_title_collation_merges_case_and_trailing_spaces(spark):
+    movies = [(1, "Harbor (2000)", "Drama", 1), (2, "HARBOR (2010)", "Drama", 2), (3, "Other (2001)", "Drama", 3)]
+    rows = [(u, m, 4.0, 100 * u + m, 10 * u + m) for u in range(1, 4) for m in (1, 2, 3)]
+    t = _ratings_for(spark, rows, movies)
+    exact = {r.title: r.cnt for r in reports.most_rated_titles(t, n=10).collect()}
+    assert exact == {"Harbor": 3, "HARBOR": 3, "Other": 3}
+    merged = [r.cnt for r in reports.most_rated_titles(t, n=10, collation="UTF8_LCASE_RTRIM").collect()]
+    assert sorted(merged) == [3, 6]

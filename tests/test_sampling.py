@@ -61,3 +61,12 @@ def test_rows_without_identity_column_use_copy_numbers(spark):
     got = exact_sample(df, 4, 42)
     assert got.count() == 4
     assert exact_sample(df, 100, 42).count() == 9
+
+
+def test_selection_matches_a_brute_force_sort(spark):
+    small = read_raw_sources(spark, str(data_root() / "sf0.001"), sources=["ratings"])["ratings"]
+    keys = small.select("line_no", F.xxhash64(F.lit(42), F.col("line_no")).alias("k")).collect()
+    for n in (1, 100, 5_000):
+        expected = sorted(r.line_no for r in sorted(keys, key=lambda r: (r.k, r.line_no))[:n])
+        got = [r.line_no for r in exact_sample(small, n, 42).collect()]
+        assert got == expected
