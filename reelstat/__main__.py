@@ -20,7 +20,9 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
+        if fn.__module__ == jobs.__name__
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
+        and fn.__annotations__.get("return") == "DataFrame"
     )
 
 
