@@ -34,7 +34,7 @@ RATING_MIN = 0.5
 RATING_MAX = 5.0
 RELEVANCE_MIN = 0.0
 RELEVANCE_MAX = 1.0
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
+DEFAULT_ROWS_PER_BLOCK = 1 << 17
 
 
 def keep_first(df: DataFrame, keys: list[str], order_col: str = "line_no") -> DataFrame:
