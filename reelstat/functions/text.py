@@ -21,8 +21,9 @@ WHITESPACE_CLASS = (
 )
 
 # Text values that mean "no value" when they make up a whole field, before any
-# trimming; case matters. These are the default missing-value markers of the
-# pandas CSV reader, which the catalogue's files were written for.
+# trimming; case matters. They are the missing-value markers that common CSV
+# tooling writes and reads by default, so files produced by such tools keep
+# their gaps as gaps.
 MISSING_VALUE_WORDS = (
     "",
     "#N/A",
