@@ -243,7 +243,8 @@ def unrated_movies(t: CleanTables) -> DataFrame:
 
 # 11
 def rolling_movie_rating(t: CleanTables, window: int = 3) -> DataFrame:
-    ev = with_tenths(t.rating_events).withColumn("yr", rating_year())
+    # The title join below drops unknown movies, so candidates suffice here.
+    ev = with_tenths(t.rating_candidates).withColumn("yr", rating_year())
     yearly = ev.groupBy("movieId", "yr").agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
     yearly = yearly.select("movieId", "yr", mean().alias("yr_avg"), F.col("n").alias("yr_count"))
     # At most one row per movie and year reaches this window.
