@@ -219,3 +219,15 @@ def test_title_collation_merges_case_and_trailing_spaces(spark):
     assert exact == {"Harbor": 3, "HARBOR": 3, "Other": 3}
     merged = [r.cnt for r in reports.most_rated_titles(t, n=10, collation="UTF8_LCASE_RTRIM").collect()]
     assert sorted(merged) == [3, 6]
+
+
+def test_hot_repeated_key_keeps_its_first_row(spark):
+    # One event key repeated on a third of the rows, with a different rating each time.
+    hot = [(7, 1, [4.0, 2.0, 3.0][i % 3], 500, 1_000 + i) for i in range(3_000)]
+    spread = [(100 + i, 1 + i % 2, 3.0, 600 + i, 10_000 + i) for i in range(6_000)]
+    t = _ratings_for(spark, list(reversed(hot)) + spread)
+    got = t.ratings.where("userId = 7").collect()
+    assert len(got) == 1 and float(got[0].rating) == 4.0
+    assert t.ratings.count() == 6_001
+    top = reports.most_rated_movies(t).collect()
+    assert sum(r.total_ratings for r in top) == 6_001
