@@ -214,10 +214,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, carry: list[str], wind
     return docs.select(*carry, F.col("text").cast("binary").alias("searched")).mapInArrow(run, out)
 
 
-def cut_spans(text: bytes, spans: list[dict]) -> bytes:
-    """The text without the given byte ranges."""
-    edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` with all benchmark passages cut from ``text``; other rows and columns stay as they are."""
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    found = find_benchmark(whole, benchmark, ["document"], window).withColumn("bytes", F.col("document.text").cast("binary"))
+    cut = F.expr(
+        """aggregate(
+            spans,
+            named_struct('kept', cast('' as binary), 'next', 1),
+            (s, x) -> named_struct('kept', concat(s.kept, substring(bytes, s.next, x.start + 1 - s.next)), 'next', x.end + 1),
+            s -> concat(s.kept, substring(bytes, s.next)))"""
+    ).cast("string")
+    text = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("document.text")).alias("text")
+    return found.select(*[text if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
