@@ -34,10 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--warehouse", help="lasting folder whose published version a refresh replaces")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.base_dir)
+    result = getattr(jobs, args.job)(spark, args.base_dir, **({"warehouse": args.warehouse} if args.warehouse else {}))
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

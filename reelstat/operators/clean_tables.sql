@@ -27,7 +27,8 @@ in_tags AS (
     FROM raw_tags
 ),
 in_links AS (
-    SELECT TRY_CAST(TRY_CAST(CASE WHEN movieId IN (SELECT w FROM mv_words) THEN NULL ELSE movieId END AS DOUBLE) AS BIGINT) AS movieId,
+    SELECT CASE WHEN regexp_full_match(movieId, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') AND movieId NOT IN (SELECT w FROM mv_words)
+             THEN TRY_CAST(movieId AS DOUBLE) END AS movieId,
            CASE WHEN imdbId IN (SELECT w FROM mv_words) THEN NULL ELSE imdbId END AS imdbId,
            CASE WHEN tmdbId IN (SELECT w FROM mv_words) THEN NULL ELSE tmdbId END AS tmdbId,
            line_no

@@ -163,6 +163,12 @@ def clean_rating_events(raw_ratings: DataFrame, movie_ids: DataFrame) -> DataFra
     return rating_candidates(raw_ratings).join(movie_ids, "movieId", "left_semi")
 
 
+def rating_ids(events: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The number of each rating event by its source line: line_no, ratingId."""
+    numbered = dense_row_ids(events, "ratingId", ["line_no"], position_blocks("line_no", rows_per_block))
+    return numbered.select("line_no", "ratingId")
+
+
 def number_ratings(events: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """ratingId = 1, 2, ... in line_no order, over blocks of consecutive positions."""
     numbered = dense_row_ids(events, "ratingId", ["line_no"], position_blocks("line_no", rows_per_block))
@@ -258,7 +264,9 @@ class CleanTables:
     @property
     def movie_ids(self) -> DataFrame:
         # Every raw movie id survives cleaning, so the valid ids are the raw ones.
-        return self._get("movie_ids", lambda: valid_ids(self.raw["movies"], "movieId"))
+        # They only serve semi joins: without removing repeats first, adaptive
+        # execution can split a hot movie's rows in those joins.
+        return self._get("movie_ids", lambda: self.raw["movies"].select("movieId"))
 
     @property
     def movies(self) -> DataFrame:

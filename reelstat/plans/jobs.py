@@ -226,6 +226,19 @@ def rater_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.rater_type_summary(open_tables(spark, base_dir))
 
 
+def genre_pairs_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.genre_pairs_by_year(open_tables(spark, base_dir))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.user_retention(open_tables(spark, base_dir))
+
+
+def dense_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(line_no, ratingId): the clean ratings numbered without gaps in file order."""
+    return cleaning.rating_ids(open_tables(spark, base_dir).rating_events)
+
+
 # ------------------------------------------------------------ reading, sampling and quality
 
 
@@ -250,33 +263,33 @@ def exact_sample(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int
 
 
 # ------------------------------------------------------------ refresh pipelines
-# Each run publishes into a new warehouse folder under the shared checkpoint
-# folder of the session, so runs never interfere with each other.
+# ``warehouse`` names the lasting folder whose current version a run replaces;
+# without it a run publishes into a new folder under the shared checkpoint folder.
 
 
-def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Clean, validate and publish all eight tables; (tbl, rows) of the new version."""
-    warehouse = fresh_dir(spark, "warehouse")
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
     return pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
 
 
-def sampled_refresh(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int = 42) -> DataFrame:
+def sampled_refresh(spark: SparkSession, base_dir: str, n: int = 500_000, seed: int = 42, warehouse: str | None = None) -> DataFrame:
     """Sample ratings and genome scores to n rows (seeded), then refresh as above."""
-    warehouse = fresh_dir(spark, "warehouse")
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
     return pipeline.sampled_refresh(spark, read_raw_sources(spark, base_dir), warehouse, n, seed)
 
 
-def weekly_staged_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekly_staged_run(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Extract, transform, load and summary reports with stage snapshots; stage row counts."""
-    counts, _, _ = pipeline.staged_run(spark, base_dir, fresh_dir(spark, "run"), fresh_dir(spark, "warehouse"))
+    counts, _, _ = pipeline.staged_run(spark, base_dir, fresh_dir(spark, "run"), warehouse or fresh_dir(spark, "warehouse"))
     return counts
 
 
-def analytics_export(spark: SparkSession, base_dir: str) -> DataFrame:
+def analytics_export(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the tables, then write the twenty-two reports as CSV files; (report, file, rows)."""
-    warehouse = fresh_dir(spark, "warehouse")
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
     pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
-    return pipeline.analytics_export(spark, warehouse, fresh_dir(spark, "export"))
+    return pipeline.analytics_export(spark, warehouse, fresh_dir(spark, "export"), MONTHLY_AS_OF)
 
 
 # ------------------------------------------------------------ approximate reports

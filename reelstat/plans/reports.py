@@ -10,6 +10,7 @@ partition) and join names to the k winners only, broadcasting those k rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,7 +195,7 @@ def _since(events: DataFrame, as_of: dt.datetime | None, years: int) -> DataFram
     """
     if as_of is not None and "timestamp" in events.columns:
         start = _shift_years(as_of, years)
-        seconds = int((start - dt.datetime(1970, 1, 1)).total_seconds())
+        seconds = math.ceil((start - dt.datetime(1970, 1, 1)).total_seconds())
         return events.where(F.col("timestamp") >= F.lit(seconds))
     return events.where(F.col("rating_date") >= cutoff_instant(as_of, years))
 
@@ -294,6 +295,48 @@ def genre_pairs(t: CleanTables, n: int = 20) -> DataFrame:
     return named.orderBy(*order).limit(n).select("genre1", "genre2", "movie_count")
 
 
+def genre_pairs_by_year(t: CleanTables, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Movies of each release year that share each pair of genres, for all pairs.
+
+    Both bounds are inclusive; without them every release year counts. Movies
+    without a release year are left out.
+    """
+    movies = t.movies.where(F.col("release_year").isNotNull()).select("movieId", "release_year")
+    if first_year is not None:
+        movies = movies.where(F.col("release_year") >= first_year)
+    if last_year is not None:
+        movies = movies.where(F.col("release_year") <= last_year)
+    # A movie has at most as many genres as the vocabulary, so its set stays small.
+    sets = t.movie_genres.groupBy("movieId").agg(F.array_sort(F.collect_set("genreId")).alias("set"))
+    counted = movies.join(sets.where(F.size("set") > 1), "movieId").groupBy("release_year", "set").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        counted.select("release_year", "n", "set", F.posexplode("set").alias("at", "a"))
+        .select("release_year", "n", "a", F.explode(F.slice("set", F.col("at") + 2, F.size("set"))).alias("b"))
+        .groupBy("release_year", "a", "b")
+        .agg(F.sum("n").alias("movie_count"))
+    )
+    first = t.genres.select(F.col("genreId").alias("a"), F.col("genreName").alias("genre1"))
+    second = t.genres.select(F.col("genreId").alias("b"), F.col("genreName").alias("genre2"))
+    return pairs.join(first, "a").join(second, "b").select("release_year", "genre1", "genre2", "movie_count")
+
+
+def user_retention(t: CleanTables) -> DataFrame:
+    """For users by the year of their earliest rating: how many still rate in each later year."""
+    active = t.rating_events.groupBy("userId", F.year("rating_date").cast("int").alias("yr")).agg(F.count(F.lit(1)).alias("n"))
+    joined = active.groupBy("userId").agg(F.min("yr").alias("cohort_year"), F.collect_list(F.struct("yr", "n")).alias("years"))
+    by_year = (
+        joined.select("cohort_year", F.explode("years").alias("y"))
+        .groupBy("cohort_year", (F.col("y.yr") - F.col("cohort_year")).cast("int").alias("years_since"))
+        .agg(F.count(F.lit(1)).alias("active_users"), F.sum("y.n").alias("total_ratings"))
+    )
+    cohorts = by_year.where("years_since = 0").select("cohort_year", F.col("active_users").alias("cohort_users"))
+    # Hundredths of a per cent, half up, in whole numbers: exact at any size.
+    hundredths = F.expr("(20000 * active_users + cohort_users) div (2 * cohort_users)")
+    return by_year.join(cohorts, "cohort_year").select(
+        "cohort_year", "years_since", "cohort_users", "active_users", "total_ratings", (hundredths / 100).alias("retention_pct")
+    )
+
+
 # 13
 def top_genome_tags(t: CleanTables, min_relevance: float = 0.8, n: int = 30) -> DataFrame:
     strong = t.genome_scores.where(F.col("relevance") >= decimal_lit(min_relevance))

@@ -21,11 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (an atomic create on every supported store)."""
+    """Create an empty marker file; fails if it exists, on stores that can tell."""
     fs, p = _fs(spark, path)
     fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

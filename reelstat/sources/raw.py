@@ -33,9 +33,15 @@ def _integral(col: Column, name: str, source: str) -> Column:
     )
 
 
-def lenient_integer(col: Column) -> Column:
-    """Parse text as a number, null when it is not one; ``'845.0'`` gives 845."""
-    return col.try_cast("double").try_cast("bigint")
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def lenient_number(col: Column) -> Column:
+    """Parse decimal text as a number, null when it is not one; ``'845.0'`` equals 845.
+
+    A fraction is kept, so that ``'845.5'`` matches no whole id.
+    """
+    return F.when(col.rlike(DECIMAL_NUMBER), col.try_cast("double"))
 
 
 def normalise_source(
@@ -55,7 +61,7 @@ def normalise_source(
         if dtype == "string":
             col = null_if_missing(col.cast("string"), words)
             if name in LENIENT_NUMERIC.get(source, []):
-                col = lenient_integer(col)
+                col = lenient_number(col)
         elif dtype == "double":
             if isinstance(src_type, T.StringType):
                 col = null_if_missing(col, words).try_cast("double")

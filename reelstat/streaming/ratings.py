@@ -47,7 +47,7 @@ RAW_RATING_SCHEMA = T.StructType(
 )
 
 COMMITS = "_commits"
-_MARKER = re.compile(r"^batch-(\d+)-hi-(-?\d+)-(attempt-[0-9a-f]+)$")
+_MARKER = re.compile(r"^batch-(\d+)-(attempt-[0-9a-f]+)$")
 
 
 def read_rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -61,11 +61,22 @@ def read_rating_stream(spark: SparkSession, source_dir: str, files_per_batch: in
 
 
 def first_arrivals(raw_stream: DataFrame) -> DataFrame:
-    """Stateful first arrival per event key (update mode emits touched keys)."""
-    return raw_stream.groupBy("userId", "movieId", "timestamp").agg(
-        F.min_by("rating", "line_no").alias("rating"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
+    """Stateful first arrival per event key (update mode emits touched keys).
+
+    Every row of a micro-batch carries that batch's time, which a restarted
+    batch keeps. A key is new if the earliest time in its state is also the
+    latest, whatever the line numbers of the files are.
+    """
+    arrival = F.struct("arrived", "line_no")
+    return (
+        raw_stream.withColumn("arrived", F.current_timestamp())
+        .groupBy("userId", "movieId", "timestamp")
+        .agg(
+            F.min_by("rating", arrival).alias("rating"),
+            F.min(arrival)["line_no"].alias("first_line"),
+            F.min("arrived").alias("first_arrived"),
+            F.max("arrived").alias("last_arrived"),
+        )
     )
 
 
@@ -78,12 +89,12 @@ class RatingStreamSink:
 
     # ---- committed state
 
-    def _commits(self, spark: SparkSession) -> dict[int, tuple[int, str]]:
+    def _commits(self, spark: SparkSession) -> dict[int, str]:
         out = {}
         for name in files.list_names(spark, os.path.join(self.out_dir, COMMITS)):
             m = _MARKER.match(name)
             if m:
-                out[int(m.group(1))] = (int(m.group(2)), m.group(3))
+                out[int(m.group(1))] = m.group(2)
         return out
 
     def _attempt(self, batch_id: int, attempt: str) -> str:
@@ -97,34 +108,27 @@ class RatingStreamSink:
         if batch_id in commits:
             return
         earlier = [b for b in commits if b < batch_id]
-        prev_hi = commits[max(earlier)][0] if earlier else -(2**63)
-        prev_attempt = self._attempt(max(earlier), commits[max(earlier)][1]) if earlier else None
-
-        batch = batch.persist()
-        try:
-            hi_row = batch.agg(F.max("last_line")).first()[0]
-            hi = prev_hi if hi_row is None else max(prev_hi, hi_row)
-            new = batch.where(F.col("first_line") > F.lit(prev_hi))
-            clean = (
-                new.where(F.col("rating").isNotNull() & rating_in_range(F.col("rating")))
-                .join(self.movie_ids, "movieId", "left_semi")
-                .select(
-                    "userId",
-                    "movieId",
-                    F.col("rating").cast("decimal(3,1)").alias("rating"),
-                    epoch_to_ntz("timestamp").alias("rating_date"),
-                    F.col("first_line").alias("line_no"),
-                )
+        prev_attempt = self._attempt(max(earlier), commits[max(earlier)]) if earlier else None
+
+        new = batch.where(F.col("first_arrived") == F.col("last_arrived"))
+        clean = (
+            new.where(F.col("rating").isNotNull() & rating_in_range(F.col("rating")))
+            .join(self.movie_ids, "movieId", "left_semi")
+            .select(
+                "userId",
+                "movieId",
+                F.col("rating").cast("decimal(3,1)").alias("rating"),
+                epoch_to_ntz("timestamp").alias("rating_date"),
+                F.col("first_line").alias("line_no"),
             )
-            attempt = f"attempt-{uuid.uuid4().hex}"
-            folder = self._attempt(batch_id, attempt)
-            clean.write.parquet(os.path.join(folder, "events"))
-            events = spark.read.parquet(os.path.join(folder, "events"))
-            self._merge_movie_stats(spark, events, prev_attempt, folder)
-            self._merge_months(spark, events, prev_attempt, folder)
-            files.touch(spark, os.path.join(self.out_dir, COMMITS, f"batch-{batch_id}-hi-{hi}-{attempt}"))
-        finally:
-            batch.unpersist()
+        )
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        folder = self._attempt(batch_id, attempt)
+        clean.write.parquet(os.path.join(folder, "events"))
+        events = spark.read.parquet(os.path.join(folder, "events"))
+        self._merge_movie_stats(spark, events, prev_attempt, folder)
+        self._merge_months(spark, events, prev_attempt, folder)
+        files.touch(spark, os.path.join(self.out_dir, COMMITS, f"batch-{batch_id}-{attempt}"))
 
     def _merge_movie_stats(self, spark, events, prev_attempt, folder) -> None:
         delta = (
@@ -163,7 +167,7 @@ class RatingStreamSink:
     # ---- reading the results
 
     def committed_attempts(self, spark: SparkSession) -> list[str]:
-        return [self._attempt(b, a) for b, (_, a) in sorted(self._commits(spark).items())]
+        return [self._attempt(b, a) for b, a in sorted(self._commits(spark).items())]
 
     def clean_events(self, spark: SparkSession) -> DataFrame:
         """All committed clean events: userId, movieId, rating, rating_date."""

@@ -104,3 +104,31 @@ def test_export_writes_one_headed_csv_per_report(spark, base, scratch):
     first = spark.read.option("header", True).csv(os.path.join(out, "q2_most_active_users.csv"))
     expected = [str(r.userId) for r in reports.most_active_users(published).collect()]
     assert [r[0] for r in first.select(F.col(first.columns[0])).collect()] == expected
+
+
+def test_refreshes_replace_the_version_in_a_lasting_warehouse(spark, sf0001):
+    from reelstat.plans import jobs
+    from reelstat.sinks import publish
+
+    warehouse = tempfile.mkdtemp(prefix="reelstat-lasting-")
+    jobs.full_refresh(spark, sf0001, warehouse=warehouse).count()
+    first = publish.current_version(spark, warehouse)
+    rows = jobs.full_refresh(spark, sf0001, warehouse=warehouse).collect()
+    assert publish.current_version(spark, warehouse) > first
+    published = publish.read_published(spark, warehouse)
+    assert {r.tbl: r.rows for r in rows} == {name: df.count() for name, df in published.items()}
+
+
+def test_failing_report_keeps_its_error_and_the_others_run(spark):
+    from reelstat.plans.pipeline import export_reports
+
+    def broken(tables):
+        raise ValueError("no such column")
+
+    def fine(tables):
+        return spark.range(1)
+
+    folder = tempfile.mkdtemp(prefix="reelstat-reports-")
+    assert export_reports(spark, None, folder, [broken, fine], numbered=False) == [("broken", None), ("fine", "fine.csv")]
+    with open(f"{folder}/broken.error.txt") as file:
+        assert file.read() == "ValueError: no such column"

@@ -189,12 +189,37 @@ def test_rolling_window_spans_gap_years(spark):
 
 def test_genre_rank_uses_unrounded_means(spark):
     movies = [(1, "A (2000)", "Drama", 1), (2, "B (2000)", "Comedy", 2)]
-    # Drama mean 3.4333.. (3 ratings) and Comedy mean 3.4333 + tiny: both print 3.433.
+    # Drama: 10.3 / 3 = 3.43333; Comedy: 230.0 / 67 = 3.43284. Both print 3.433.
     rows = [(1, 1, 3.3, 1, 1), (2, 1, 3.5, 2, 2), (3, 1, 3.5, 3, 3)]
-    rows += [(10 + i, 2, v, 100 + i, 10 + i) for i, v in enumerate([3.5, 3.5, 3.5, 3.3, 3.3, 3.5, 3.5, 3.3, 3.5, 3.5] * 3)]
+    rows += [(10 + i, 2, v, 100 + i, 10 + i) for i, v in enumerate([3.4] * 60 + [3.7] * 6 + [3.8])]
     t = _ratings_for(spark, rows, movies)
     got = [(r.genreName, r.avg_rating, r.rank_by_rating) for r in reports.genre_rating_rank(t).collect()]
-    assert got[0][2] == 1 and got[1][2] == 2
+    assert got == [("Drama", 3.433, 1), ("Comedy", 3.433, 2)]
+
+
+def test_link_ids_are_decimal_numbers_only(spark):
+    links = [("845.5", "9", "9", 1), ("845.0", "1", "2", 2), ("845d", "3", "3", 3), ("0x1p3", "4", "4", 4), (" 7 ", "5", "6", 5)]
+    raw = make_raw(spark, movies=[(845, "A (2000)", "Drama", 1), (7, "B (2000)", "Drama", 2), (8, "C (2000)", "Drama", 3)])
+    frame = spark.createDataFrame(links, "movieId string, imdbId string, tmdbId string, line_no bigint")
+    raw["links"] = normalise_source(frame, "links")
+    assert sorted(tuple(r) for r in CleanTables(raw).links.collect()) == [(7, "5", "6"), (845, "1", "2")]
+
+
+def test_genre_pairs_by_year_counts_each_movie_once(spark):
+    movies = [(1, "A (2000)", "Drama|Comedy|War", 1), (2, "B (2000)", "Comedy|Drama", 2), (3, "C (2001)", "Drama|Comedy", 3), (4, "D", "Drama|War", 4)]
+    t = CleanTables(make_raw(spark, movies=movies))
+    got = sorted(tuple(r) for r in reports.genre_pairs_by_year(t).collect())
+    assert got == [(2000, "Comedy", "War", 1), (2000, "Drama", "Comedy", 2), (2000, "Drama", "War", 1), (2001, "Drama", "Comedy", 1)]
+    assert reports.genre_pairs_by_year(t, first_year=2001).count() == 1
+
+
+def test_user_retention_follows_users_from_their_first_year(spark):
+    year = 366 * 86400
+    start = 10957 * 86400  # 2000-01-01
+    rows = [(1, 1, 4.0, start, 1), (1, 1, 3.0, start + 2 * year, 2), (2, 1, 5.0, start + 5, 3), (3, 1, 2.0, start + year, 4), (1, 1, 2.0, start + 9, 5)]
+    t = _ratings_for(spark, rows, [(1, "A (1999)", "Drama", 1)])
+    got = sorted(tuple(r) for r in reports.user_retention(t).collect())
+    assert got == [(2000, 0, 2, 2, 3, 100.0), (2000, 2, 2, 1, 1, 50.0), (2001, 0, 1, 1, 1, 100.0)]
 
 
 def test_external_id_coverage_over_no_movies(spark):

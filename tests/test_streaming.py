@@ -67,14 +67,30 @@ def test_replayed_batch_is_not_applied_twice(spark):
     movies = spark.createDataFrame([(1,)], "movieId bigint")
     sink = RatingStreamSink(movies, scratch)
     batch = spark.createDataFrame(
-        [(1, 1, 0, 4.0, 1, 1)], "userId bigint, movieId bigint, timestamp bigint, rating double, first_line bigint, last_line bigint"
+        [(1, 1, 0, 4.0, 1, 7, 7)], "userId bigint, movieId bigint, timestamp bigint, rating double, first_line bigint, first_arrived bigint, last_arrived bigint"
     )
     sink(batch, 0)
     sink(batch, 0)
     assert sink.clean_events(spark).count() == 1
     later = spark.createDataFrame(
-        [(1, 1, 0, 4.0, 1, 2)], "userId bigint, movieId bigint, timestamp bigint, rating double, first_line bigint, last_line bigint"
+        [(1, 1, 0, 4.0, 1, 7, 8)], "userId bigint, movieId bigint, timestamp bigint, rating double, first_line bigint, first_arrived bigint, last_arrived bigint"
     )
     sink(later, 1)
     assert sink.clean_events(spark).count() == 1
     assert [tuple(r) for r in sink.movie_stats(spark).collect()][0][1] == 1
+
+
+def test_later_files_may_number_their_lines_anew(spark):
+    scratch = tempfile.mkdtemp(prefix="reelstat-renumbered-")
+    source, out, ckpt = (os.path.join(scratch, d) for d in ("source", "out", "ckpt"))
+    movies = spark.createDataFrame([(1,)], "movieId bigint")
+    columns = "userId bigint, movieId bigint, rating double, timestamp bigint, line_no bigint"
+    for k, rows in enumerate([[(1, 1, 4.0, 10, 900), (2, 1, 3.0, 10, 901)], [(3, 1, 5.0, 10, 1), (1, 1, 2.0, 10, 2)]]):
+        part = os.path.join(scratch, f"part-{k}")
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(part)
+        name = files.files_matching(spark, part, "part-", ".parquet")[0]
+        os.makedirs(source, exist_ok=True)
+        files.rename(spark, name, os.path.join(source, f"chunk-{k}.parquet"))
+        sink = run_rating_stream(spark, source, movies, out, ckpt)
+    got = sorted((r.userId, float(r.rating)) for r in sink.clean_events(spark).collect())
+    assert got == [(1, 4.0), (2, 3.0), (3, 5.0)]
