@@ -87,8 +87,8 @@ def genre_pairs_frame(events: DataFrame, movie_genres: DataFrame) -> DataFrame:
     The bridge only holds catalogue movies, so rating candidates can be passed
     here directly: the join itself drops unknown movies. The optimizer
     broadcasts the bridge when its measured size is below the broadcast
-    threshold; otherwise it shuffles both sides and adaptive execution splits
-    the partitions of hot movies.
+    threshold; otherwise it shuffles both sides, and all ratings of a movie
+    meet in one task.
     """
     return with_tenths(events).join(movie_genres, "movieId").select(
         "userId", "movieId", "genreId", "r10", "rating_date"
