@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import approx, pipeline, profiles, reports
+from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports
 from reelstat.session import fresh_dir
 from reelstat.sources import read_raw_sources
 from reelstat.sources.raw import read_raw_rows, require_integers
@@ -239,6 +239,22 @@ def dense_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.rating_ids(open_tables(spark, base_dir).rating_events)
 
 
+# ------------------------------------------------------------ relations and recommendations
+
+
+def duplicate_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalogue.duplicate_movies(open_tables(spark, base_dir))
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalogue.similar_movies(open_tables(spark, base_dir))
+
+
+def movie_recommender(spark: SparkSession, base_dir: str, recommendations: str | None = None) -> DataFrame:
+    """Write ten movies for every user to the new folder ``recommendations``; predictions of withheld ratings."""
+    return recommender.movie_recommender(open_tables(spark, base_dir), recommendations or fresh_dir(spark, "recommendations"))
+
+
 # ------------------------------------------------------------ reading, sampling and quality
 
 
