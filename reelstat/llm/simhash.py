@@ -11,8 +11,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.links import Forest, components, pairs_in_groups, tile_buckets, whole_groups
-from reelstat.llm.storage import Scratch, documents
+from reelstat.llm.links import Forest, pairs_in_groups, tile_buckets, whole_groups
+from reelstat.llm.storage import documents
+from reelstat.operators.components import components
+from reelstat.sinks.scratch import Scratch
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

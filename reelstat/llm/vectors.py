@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.links import Forest, components, pairs_in_groups, tile_buckets, whole_groups
-from reelstat.llm.storage import Scratch
+from reelstat.llm.links import Forest, pairs_in_groups, tile_buckets, whole_groups
+from reelstat.operators.components import components
+from reelstat.sinks.scratch import Scratch
 
 MIN_COSINE = 0.98
 TABLES = 5
