@@ -29,7 +29,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m reelstat", description="Run a reelstat job.")
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("base_dir", help="folder holding raw_<source>.parquet")
+    parser.add_argument("base_dir", help="folder holding raw_<source>.parquet or <source>.csv")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")

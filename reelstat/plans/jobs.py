@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the raw sources.
 
 These are the entry points a scheduler or a notebook calls. Each opens the six
-raw sources under ``base_dir`` (parquet tables ``raw_<source>.parquet``),
+raw sources under ``base_dir`` (parquet tables ``raw_<source>.parquet`` or
+headed CSV files ``<source>.csv``),
 builds the clean tables lazily and returns the job's result as a DataFrame;
 nothing runs until the caller triggers an action.
 """
@@ -9,13 +10,17 @@ nothing runs until the caller triggers an action.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
 from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports
+from reelstat.plans.report_records import read_records, record_reports
 from reelstat.session import fresh_dir
+from reelstat.sinks import publish
 from reelstat.sources import read_raw_sources
 from reelstat.sources.raw import read_raw_rows, require_integers
 
@@ -297,10 +302,29 @@ def sampled_refresh(spark: SparkSession, base_dir: str, n: int = 500_000, seed:
 
 def weekly_staged_run(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Extract, transform, load and summary reports with stage snapshots; stage row counts."""
-    counts, _, _ = pipeline.staged_run(spark, base_dir, fresh_dir(spark, "run"), warehouse or fresh_dir(spark, "warehouse"))
+    counts, _ = pipeline.staged_run(spark, base_dir, fresh_dir(spark, "run"), warehouse or fresh_dir(spark, "warehouse"))
     return counts
 
 
+def audited_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh as ``full_refresh``; return an audit of every published column."""
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
+    return publish.audit(spark, warehouse)
+
+
+def weekly_report_records(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run the three summary reports and keep their records; return those of this run.
+
+    With a ``warehouse`` the reports read its current version and their records
+    join those of its earlier runs; without one they read the raw sources.
+    """
+    tables = pipeline.TableSet(publish.read_published(spark, warehouse)) if warehouse else open_tables(spark, base_dir)
+    history = os.path.join(warehouse or fresh_dir(spark, "warehouse"), pipeline.REPORTS)
+    run = record_reports(spark, tables, history, pipeline.SUMMARY_REPORTS)
+    return read_records(spark, history).where(F.col("run") == run).drop("run", "error")
+
+
 def analytics_export(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the tables, then write the twenty-two reports as CSV files; (report, file, rows)."""
     warehouse = warehouse or fresh_dir(spark, "warehouse")

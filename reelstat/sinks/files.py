@@ -59,6 +59,13 @@ def files_matching(spark: SparkSession, folder: str, prefix: str, suffix: str) -
     return sorted(out)
 
 
+def delete_own_if_empty(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself, unless something lies in it by now."""
+    fs, p = _fs(spark, path)
+    if not list_names(spark, path):
+        fs.delete(p, False)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (temporary write folders only)."""
     fs, p = _fs(spark, path)

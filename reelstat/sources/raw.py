@@ -148,13 +148,24 @@ def read_raw_csv(spark: SparkSession, base_dir: str, source: str, multiline: boo
     return df
 
 
+def read_raw(spark: SparkSession, base_dir: str, source: str, fmt: str | None = None, multiline: bool | None = None) -> DataFrame:
+    """Read one raw source as ``fmt`` (parquet or csv); by default its parquet table if there is one, else its CSV file."""
+    if fmt is None:
+        has_csv = _exists(spark, os.path.join(base_dir, RAW_CSV_NAMES[source]))
+        has_table = _exists(spark, os.path.join(base_dir, f"{RAW_TABLE_NAMES[source]}.parquet"))
+        fmt = "csv" if has_csv and not has_table else "parquet"
+    if fmt == "csv":
+        return read_raw_csv(spark, base_dir, source, multiline)
+    return read_raw_parquet(spark, base_dir, source)
+
+
 def read_raw_rows(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
-    """One raw parquet source bound by column name, values exactly as stored.
+    """One raw source bound by column name, values exactly as stored.
 
     Unlike ``read_raw_sources`` no missing-value rule is applied; this is the
     form to hand back when raw rows must be returned unchanged.
     """
-    df = read_raw_parquet(spark, base_dir, source)
+    df = read_raw(spark, base_dir, source)
     present = {c.lower(): c for c in df.columns}
     cols = []
     for name, dtype in RAW_SOURCES[source]:
@@ -167,14 +178,18 @@ def read_raw_rows(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
 def read_raw_sources(
     spark: SparkSession,
     base_dir: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     missing_words: Iterable[str] = MISSING_VALUE_WORDS,
     sources: Iterable[str] | None = None,
+    multiline: bool | None = None,
 ) -> dict[str, DataFrame]:
     """Open the raw dataset: a name -> DataFrame map over the six sources.
 
-    Fails when a source or a declared column is missing.
+    Fails when a source or a declared column is missing. ``fmt`` and
+    ``multiline`` are those of ``read_raw`` and ``read_raw_csv``;
+    ``multiline=False`` splits large text files whose fields hold no newlines.
     """
     names = list(sources) if sources is not None else list(RAW_SOURCES)
-    reader = read_raw_parquet if fmt == "parquet" else read_raw_csv
-    return {name: normalise_source(reader(spark, base_dir, name), name, missing_words) for name in names}
+    return {
+        name: normalise_source(read_raw(spark, base_dir, name, fmt, multiline), name, missing_words) for name in names
+    }

@@ -132,3 +132,59 @@ def test_failing_report_keeps_its_error_and_the_others_run(spark):
     assert export_reports(spark, None, folder, [broken, fine], numbered=False) == [("broken", None), ("fine", "fine.csv")]
     with open(f"{folder}/broken.error.txt") as file:
         assert file.read() == "ValueError: no such column"
+
+
+def test_report_records_are_kept_run_by_run(spark, scratch):
+    from reelstat.plans.report_records import read_records, record_reports
+
+    def broken(tables):
+        raise ValueError("no such column")
+
+    def empty(tables):
+        return spark.createDataFrame([], "yr int, total long, avg_r double")
+
+    def fine(tables):
+        return spark.createDataFrame([("b", 1, 3.5), (None, 2, 4.0)], "title string, n long, m double").orderBy(F.desc("n"))
+
+    runs = [record_reports(spark, None, scratch, [broken, empty, fine]) for _ in range(2)]
+    got = {tuple(r) for r in read_records(spark, scratch).collect()}
+    assert got == {
+        row
+        for run in runs
+        for row in [
+            (run, "broken", 0, "failed", None, None, None, "ValueError: no such column"),
+            (run, "empty", 0, "ok", None, None, None, None),
+            (run, "fine", 1, "ok", None, 2, 4.0, None),
+            (run, "fine", 2, "ok", "b", 1, 3.5, None),
+        ]
+    }
+
+
+def test_weekly_run_counts_stages_and_keeps_reports(spark, base, scratch):
+    from reelstat.plans import jobs
+    from reelstat.plans.report_records import read_records
+
+    counts = {(r.stage, r.tbl): r.rows for r in jobs.weekly_staged_run(spark, base, scratch).collect()}
+    raw = read_raw_sources(spark, base)
+    published = publish.read_published(spark, scratch)
+    assert counts == {("extract", n): df.count() for n, df in raw.items()} | {
+        ("transform", n): df.count() for n, df in published.items()
+    }
+    jobs.weekly_report_records(spark, base, scratch)
+    records = read_records(spark, f"{scratch}/{pipeline.REPORTS}")
+    yearly = records.where("report = 'yearly_summary'").groupBy("run").agg(F.sum("total_ratings")).collect()
+    assert [r[1] for r in yearly] == [published["ratings"].count()] * 2
+
+
+def test_audit_counts_every_published_column(spark, base, scratch):
+    from reelstat.plans import jobs
+
+    got = {(r.tbl, r.column_name): tuple(r)[2:] for r in jobs.audited_refresh(spark, base, scratch).collect()}
+    expected = {}
+    for name, df in publish.read_published(spark, scratch).items():
+        rows = df.collect()
+        for column, kind in df.dtypes:
+            values = [r[column] for r in rows if r[column] is not None]
+            chars = sum(map(len, values)) if kind == "string" else None
+            expected[name, column] = (len(values), len(set(values)), chars)
+    assert got == expected
