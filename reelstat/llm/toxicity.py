@@ -4,11 +4,14 @@ A word enters the network as three numbers learnt from labelled texts: how
 much more often toxic documents hold the word itself (word input), and the
 largest and mean such figures over its beginnings and inner character runs
 (character inputs). Windows of 32 words overlap by half; a document is as
-toxic as its worst window.
+toxic as its worst window. Long words, such as sentences of scripts without
+spaces, are read as overlapping parts, one after another.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,16 +28,37 @@ HIDDEN = 6
 INPUTS = 3
 CACHED_WORDS = 1 << 19
 BLOCK_WINDOWS = 4096
+LONGEST_WORD, PART_STEP = 24, 12
 LETTERS = bytes(b if chr(b).isalnum() or b >= 0x80 else 0x20 for b in bytes(range(256)).lower())
+# Spaces and punctuation of the basic plane beyond ASCII; the zero-width space parts words too.
+WORD_ENDS = re.compile(
+    f"[{''.join(c for c in map(chr, range(0x80, 0x10000)) if c.isspace() or unicodedata.category(c)[0] == 'P')}\\u200b]+"
+)
 
 
 def split_words(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(LETTERS).split()
+    """Words of a text; long ones as overlapping parts, of which all but the first begin with a space."""
+    text = text or b""
+    if not text.isascii():
+        text = WORD_ENDS.sub(" ", text.decode("utf-8", "surrogateescape")).encode("utf-8", "surrogateescape")
+    words = text.translate(LETTERS).split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in ([word] if len(word) <= LONGEST_WORD else word_parts(word))]
+
+
+def word_parts(word: bytes) -> list[bytes]:
+    later = range(PART_STEP, len(word) - LONGEST_WORD + PART_STEP, PART_STEP)
+    return [word[:LONGEST_WORD], *(b" " + word[k : k + LONGEST_WORD] for k in later)]
 
 
 def pieces(word: bytes) -> list[bytes]:
-    """Beginnings of 3 to 9 bytes and inner runs of 5 bytes, short enough to recur in unseen words."""
-    return [b"^" + word[:k] for k in range(3, min(10, len(word) + 1))] + [word[k : k + 5] for k in range(1, min(len(word), 24) - 4)]
+    """Beginnings of 3 to 9 bytes and inner runs of 5 bytes, short enough to recur in unseen words.
+
+    Letters beyond ASCII take 2 to 4 bytes, so their words have runs of 12 bytes too.
+    """
+    found = [b"^" + word[:k] for k in range(3, min(10, len(word) + 1))] + [word[k : k + 5] for k in range(1, len(word) - 4)]
+    return found if word.isascii() else found + [word[k : k + 12] for k in range(1, len(word) - 11)]
 
 
 class WordInputs:

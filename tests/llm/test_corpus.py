@@ -176,6 +176,30 @@ def test_classifiers_part_unseen_documents(spark, score, label):
     assert score(docs.limit(3), labels.limit(0), ["doc_id"]).count() == 3
 
 
+CHINESE, THAI = [chr(0x4E00 + k) for k in range(600)], [chr(0x0E01 + k) for k in range(46)]
+
+
+@pytest.mark.parametrize("letters, gap", [(CHINESE, ""), (THAI, ""), (WORDS, "\u00a0"), (WORDS, "、")])
+def test_toxic_terms_are_found_in_text_without_plain_spaces(letters, gap):
+    # Random strings; the "toxic" terms are made up for this test.
+    random, term = np.random.default_rng(8), "grimwort" if gap else "".join(letters[3:45:7])
+
+    def text(toxic: bool) -> bytes:
+        said = [*random.choice(letters, 90)]
+        return gap.join([*said[:40], *[term] * toxic, *said[40:]]).encode()
+
+    labels = [k % 3 == 0 for k in range(900)]
+    scorer = toxicity.Scorer(*toxicity.train_scorer([text(y) for y in labels], labels))
+    assert np.mean((scorer.logits([text(y) for y in labels]) >= 0) == labels) > 0.97
+
+
+@pytest.mark.parametrize("length", [24, 25, 36, 37, 100])
+def test_parts_of_long_words_hold_every_run(length):
+    word = bytes(np.random.default_rng(length).choice([*b"abcdefghij"], length).tolist())
+    runs = {p for part in toxicity.split_words(word) for p in toxicity.pieces(part)}
+    assert {word[k : k + 5] for k in range(1, length - 4)} <= runs
+
+
 def test_network_gradients_equal_differences():
     random, network = np.random.default_rng(1), toxicity.Network()
     network.p = {k: v.astype(float) for k, v in network.p.items()}
