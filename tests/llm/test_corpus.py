@@ -176,6 +176,16 @@ def test_classifiers_part_unseen_documents(spark, score, label):
     assert score(docs.limit(3), labels.limit(0), ["doc_id"]).count() == 3
 
 
+def test_quality_parts_documents_that_differ_by_words_only():
+    # Made-up "spam": both kinds of text have the same word lengths, repeats and punctuation.
+    random, said = np.random.default_rng(3), {1: "amber birch cedar delta ember fjord".split(), 0: "bonus cheap click deals money prize".split()}
+    labels = [int(k % 3 > 0) for k in range(900)]
+    texts = [" ".join([*random.choice(WORDS[6:], 50), *random.choice(said[y], 6), *random.choice(WORDS[6:], 50)]).encode() for y in labels]
+    space = quality.LatentSpace(texts[:600], labels[:600])
+    score = quality.vote(space.place(texts[600:]), space.known, space.labels)
+    assert np.mean((score >= 0.5) == labels[600:]) > 0.97
+
+
 CHINESE, THAI = [chr(0x4E00 + k) for k in range(600)], [chr(0x0E01 + k) for k in range(46)]
 
 
