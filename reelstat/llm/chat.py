@@ -71,11 +71,11 @@ def _text(value: object) -> str:
 
 
 def field_paths(value: object, at: str = "") -> Iterator[str]:
-    """Paths of all leaf fields, such as ``messages[].role``."""
+    """Paths of all leaf fields, such as ``messages[].role``; an empty list is a leaf."""
     if isinstance(value, dict):
         for name, inner in value.items():
             yield from field_paths(inner, f"{at}.{name}" if at else name)
-    elif isinstance(value, list):
+    elif isinstance(value, list) and value:
         for inner in value:
             yield from field_paths(inner, f"{at}[]")
     else:
@@ -87,11 +87,22 @@ def schema_fingerprint(paths: set[str]) -> str:
 
 
 class LayoutTable:
-    """Layouts by the fingerprint of the field paths they read; other fields don't count."""
+    """Layouts by the fingerprint of a record's known field paths.
+
+    A layout fits if all its own paths are there; other fields don't count. Of
+    several, lists of turns come first, as they hold whole conversations, then
+    the layout that reads most fields.
+    """
 
     def __init__(self, layouts: tuple[Layout, ...] = LAYOUTS):
-        self.known = set().union(*(x.paths() for x in layouts))
-        self.by_schema = {schema_fingerprint(x.paths()): x for x in layouts}
+        self.layouts = sorted(layouts, key=lambda x: (not x.turns, -len(x.paths())))
+        self.known = set().union(*(x.paths() | {x.turns} for x in layouts))
+        self.by_schema: dict[str, Layout | None] = {}
+
+    def choose(self, found: set[str]) -> Layout | None:
+        fitting = (x for x in self.layouts if x.paths() <= found)
+        # A list without turns is an empty conversation, unless other known fields hold text.
+        return next(fitting, None) or next((x for x in self.layouts if x.turns and found == {x.turns}), None)
 
     def turns(self, record: str | None) -> list[tuple[str, str]]:
         """Canonical (role, text) turns; an unknown layout gives one turn of role ``unknown`` with the raw record."""
@@ -99,7 +110,10 @@ class LayoutTable:
             return []
         value = json.loads(record)
         found = set(field_paths(value)) & self.known
-        layout = self.by_schema.get(schema_fingerprint(found))
+        schema = schema_fingerprint(found)
+        if schema not in self.by_schema:
+            self.by_schema[schema] = self.choose(found)
+        layout = self.by_schema[schema]
         return list(layout.read(value)) if layout else [("unknown", record)]
 
 

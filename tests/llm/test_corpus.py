@@ -234,9 +234,12 @@ def test_records_of_any_layout_become_the_same_turns(spark):
         '{"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]}',
         '{"prompt": "Hi", "response": "Yo"}',
         '{"instruction": "Hi", "input": null, "output": "Yo"}',
+        '{"prompt": "Hi", "messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yo"}]}',
+        '{"instruction": "Hi", "input": "", "output": "Yo", "text": "Hi Yo"}',
     ]
     assert {tuple(chat.LayoutTable().turns(r)) for r in records} == {(("user", "Hi"), ("assistant", "Yo"))}
     assert chat.LayoutTable().turns('{"other": 1}') == [("unknown", '{"other": 1}')] and chat.LayoutTable().turns(None) == []
+    assert chat.LayoutTable().turns('{"messages": [], "extra": 1}') == []
     frame = spark.createDataFrame([(1, 0, records[0]), (2, 0, None)], "conv_id long, turn long, record string")
     assert [r.part for r in chat.format_chats(frame, "turn").collect()] == [0, 1]
 
