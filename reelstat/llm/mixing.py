@@ -105,11 +105,12 @@ def mix_plan(
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as :func:`mix_plan` takes it.
 
-    Rows that repeat a document id are taken as often as the first of them.
+    Rows that repeat a document id, or have none, are taken as often as the
+    one of them that the plan takes most.
     """
-    plan = mix_plan(docs, **options).groupBy("doc_id").agg(F.max("repeats").alias("mix_repeats")).where("mix_repeats > 0")
+    plan = mix_plan(docs, **options).groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("repeats").alias("mix_repeats")).where("mix_repeats > 0")
     names = [F.col(c) for c in docs.columns]
-    joined = docs.join(plan, "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_repeats"))))
+    joined = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id"))).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_repeats"))))
     return joined.select(*names)
 
 

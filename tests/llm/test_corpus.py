@@ -98,6 +98,12 @@ def test_mix_meets_targets_without_exceeding_repeats(spark):
         assert own[0].target <= 3 * own[0].source_size and max(r.repeats for r in own) <= 3
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(k if k % 2 else None, f"{k} word", "a") for k in range(20)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {tuple(r) for r in mixed.collect()} == set(rows)
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, texts):
     items = [(1, prose(99, 20)), (2, "jetty KNOLL"), (3, "!!"), (None, None), (4, prose(1, 300)), (1, prose(99, 20))]
     found = phrases.find_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"), ["doc_id"])
