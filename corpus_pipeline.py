@@ -30,9 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, one with the smallest id.
+
+    Rows are told apart by numbers of their own, so ids may repeat or be null.
+    """
+    # Written first, as the numbers could differ if they were made twice.
+    numbered = Scratch(spark).save(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(F.col("row_no").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_no"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))["row_no"]
+    kept = groups.join(numbered.select("row_no", "doc_id"), "row_no").groupBy("component_id").agg(first.alias("row_no"))
+    return numbered.join(kept, "row_no", "left_semi").select(*docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reelstat.llm import chat, lines, mixing, passages, phrases, quality, rangecoder, simhash, tokens, toxicity, vectors
 from reelstat.llm.links import Forest
 
@@ -53,6 +54,14 @@ def test_fingerprint_groups_equal_brute_force(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (prose(k, 200) for k in (1, 2, 3))
+    rows = [(1, a), (1, a), (5, a), (7, b), (7, c), (2, c), (None, b), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, a), (7, b), (2, c)])
+
+
 def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
     random = np.random.default_rng(0)
     near = [int(1 << a | 1 << b) for a, b in random.integers(0, 40, (300, 2))]
