@@ -30,7 +30,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # A space before a visible character always starts a new piece, so the text
 # between two of them can be encoded by itself.
 WORD_END = re.compile(r" (?=\S)")
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 QUERY_BYTES = 1 << 19
 BATCH_BYTES = 1 << 22
 BATCH_IDS = 1 << 20
@@ -81,7 +81,10 @@ class Vocabulary:
         self._load("vocabulary", id=pa.array(ranks.values(), pa.int32()), bytes=pa.array([t.decode("latin-1") for t in ranks]))
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PIECES)
-        self.words: dict[tuple[bool, str], bytes] = {}
+        texts = ((t.decode(errors="ignore"), i) for t, i in ranks.items())
+        self.whole = {t: np.int32(i).tobytes() for t, i in texts if ranks.get(t.encode()) == i}
+        self.pieces = self.whole.copy()
+        self.words: dict[str, bytes] = {}  # without the space before them
 
     def _load(self, name: str, **columns: pa.Array) -> None:
         self.database.register("given", pa.table(columns))
@@ -105,28 +108,27 @@ class Vocabulary:
         edges = np.append(0, np.cumsum(np.bincount(found["word"], minlength=len(pieces))))
         return (ids[a:b].tobytes() for a, b in zip(edges.tolist(), edges[1:].tolist()))
 
-    def learn(self, words: set[tuple[bool, str]]) -> None:
-        """Encode words that weren't met before; each tells whether a space comes first."""
-        split = {w: [p.encode() for p in self.split.findall(" " + w[1] if w[0] else w[1])] for w in words}
-        known = {p: np.int32(self.ranks[p]).tobytes() for own in split.values() for p in own if p in self.ranks}
-        fresh = list({p for own in split.values() for p in own if p not in known})
+    def learn(self, words: list[str]) -> list[bytes]:
+        """32-bit ids of different words, as bytes; new pieces go through the merge query."""
+        split = list(map(self.split.findall, words))
+        fresh = list({p for own in split for p in own}.difference(self.pieces))
         ends = np.cumsum([len(p) for p in fresh], dtype=np.int64) // QUERY_BYTES
         for part in np.split(np.arange(len(fresh)), np.flatnonzero(np.diff(ends)) + 1) if fresh else []:
             own = [fresh[k] for k in part]
-            known.update(zip(own, self.merge(own)))
-        self.words.update((w, b"".join([known[p] for p in own])) for w, own in split.items())
+            self.pieces.update(zip(own, self.merge([p.encode() for p in own])))
+        known = self.pieces.__getitem__
+        return [known(own[0]) if len(own) == 1 else b"".join(map(known, own)) for own in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text, as bytes."""
-        split = [[(k > 0, w) for k, w in enumerate(WORD_END.split(t))] for t in texts]
-        met = {w for own in split for w in own}
-        fresh = met - self.words.keys()
-        if len(self.words) + len(fresh) > KNOWN_WORDS:
-            self.words.clear()
-            fresh = met
-        if fresh:
-            self.learn(fresh)
-        return [b"".join([self.words[w] for w in own]) for own in split]
+        if len(self.words) + len(self.pieces) > KNOWN_WORDS:
+            self.words, self.pieces = {}, self.whole.copy()
+        split = list(map(WORD_END.split, texts))
+        firsts = self.learn([own[0] for own in split])
+        fresh = list({w for own in split for w in own[1:]}.difference(self.words))
+        self.words.update(zip(fresh, self.learn([" " + w for w in fresh])))
+        known = self.words.__getitem__
+        return [first + b"".join(map(known, own[1:])) for first, own in zip(firsts, split)]
 
     def decode(self, texts: pa.ListArray) -> list[bytes]:
         """The bytes that each list of ids stands for."""
