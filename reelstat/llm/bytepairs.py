@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reelstat.llm.storage import documents
+from reelstat.sinks.scratch import Scratch
 
 # The split pattern that belongs to the rank files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,9 +32,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # between two of them can be encoded by itself.
 WORD_END = re.compile(r" (?=\S)")
 KNOWN_WORDS = 1 << 20
-QUERY_BYTES = 1 << 19
-BATCH_BYTES = 1 << 22
-BATCH_IDS = 1 << 20
+QUERY_BYTES = 1 << 17
+BATCH_BYTES = 1 << 21
+BATCH_IDS = 1 << 18
 
 MERGE_PARTS = """
 WITH RECURSIVE parts(word, place, id) USING KEY (word, place) AS (
@@ -204,8 +205,12 @@ def decode_texts(encoded: DataFrame, ranks_file: str | None = None) -> DataFrame
 
 
 def token_round_trip(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, a digest of the ids and one of the bytes that they decode to."""
-    encoded = encode_texts(docs).select(
+    """``doc_id``, ``n_tokens``, a digest of the ids and one of the bytes that they decode to.
+
+    The ids are written before they are decoded, so that a task holds one
+    Python worker at a time.
+    """
+    encoded = Scratch(docs.sparkSession).save(encode_texts(docs), "token-ids").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
