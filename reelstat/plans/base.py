@@ -81,18 +81,23 @@ def global_moments(events: DataFrame) -> tuple[Column, Column]:
     return totals.select("N").scalar(), totals.select("S10").scalar()
 
 
-def genre_pairs_frame(events: DataFrame, movie_genres: DataFrame) -> DataFrame:
+SALTS = 4
+
+
+def genre_pairs_frame(events: DataFrame, movie_genres: DataFrame, salts: int = SALTS) -> DataFrame:
     """Each rating once per genre of its movie: userId, movieId, genreId, r10, rating_date.
 
     The bridge only holds catalogue movies, so rating candidates can be passed
     here directly: the join itself drops unknown movies. The optimizer
     broadcasts the bridge when its measured size is below the broadcast
-    threshold; otherwise it shuffles both sides, and all ratings of a movie
-    meet in one task.
+    threshold. Otherwise a hot movie's ratings are spread by a salt, with the
+    bridge repeated once per salt. As neither side is partitioned by the salt
+    beforehand, both are shuffled for the join, which also lets adaptive
+    execution split salted keys that are still too large.
     """
-    return with_tenths(events).join(movie_genres, "movieId").select(
-        "userId", "movieId", "genreId", "r10", "rating_date"
-    )
+    salted = with_tenths(events).withColumn("salt", F.pmod(F.xxhash64("userId", "rating_date"), F.lit(salts)).cast("int"))
+    repeated = movie_genres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, ["movieId", "salt"]).select("userId", "movieId", "genreId", "r10", "rating_date")
 
 
 def genre_totals(movie_stats: DataFrame, movie_genres: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstat.operators.cleaning import CleanTables
 from reelstat.plans import approx, profiles, reports
+from reelstat.plans.base import genre_pairs_frame
 from reelstat.sources import read_raw_sources
 from tests.conftest import data_root
 
@@ -70,3 +72,24 @@ def test_monthly_window_reaches_the_parquet_scan(tables):
     df = reports.monthly_rating_volume(tables, as_of=dt.datetime(2021, 1, 1))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(timestamp,1451606400)" in text
+
+
+def test_ratings_of_a_hot_movie_are_joined_to_genres_by_several_tasks(tables, spark):
+    hot = tables.rating_candidates.groupBy("movieId").count().orderBy("count", ascending=False).first()[0]
+    pairs = lambda **salts: genre_pairs_frame(tables.rating_candidates, tables.movie_genres, **salts)
+    expected = pairs().groupBy("movieId", "genreId").count().collect()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        of_hot = lambda df: df.where(F.col("movieId") == hot).select(F.spark_partition_id()).distinct().count()
+        assert of_hot(pairs(salts=1)) == 1
+        assert of_hot(pairs()) > 1
+        assert sorted(pairs().groupBy("movieId", "genreId").count().collect()) == sorted(expected)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
