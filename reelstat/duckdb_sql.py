@@ -32,6 +32,11 @@ def report_sql(name: str) -> str:
     return f"{clean_tables_prefix()}\n{body}"
 
 
+def published_query_sql(statement: str) -> str:
+    """A statement over the published tables as one over the raw tables."""
+    return f"{clean_tables_prefix()}\n{statement}"
+
+
 def operator_sql(name: str) -> str:
     """SQL returning one data-quality or cleaning summary, over the clean tables."""
     body = _read("reelstat.operators", f"{name}.sql")

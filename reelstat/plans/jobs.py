@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports
+from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports, stored
 from reelstat.plans.report_records import read_records, record_reports
 from reelstat.session import fresh_dir
 from reelstat.sinks import publish
@@ -300,9 +300,18 @@ def sampled_refresh(spark: SparkSession, base_dir: str, n: int = 500_000, seed:
     return pipeline.sampled_refresh(spark, read_raw_sources(spark, base_dir), warehouse, n, seed)
 
 
+def published_sql(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the tables, then count each genre's covered movies with SQL over the published version alone."""
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    pipeline.full_refresh(spark, read_raw_sources(spark, base_dir), warehouse)
+    return stored.query(spark, warehouse)
+
+
 def weekly_staged_run(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Extract, transform, load and summary reports with stage snapshots; stage row counts."""
-    counts, _ = pipeline.staged_run(spark, base_dir, fresh_dir(spark, "run"), warehouse or fresh_dir(spark, "warehouse"))
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    run_dir = os.path.join(publish.tables_folder(warehouse), publish.new_run())
+    counts, _ = pipeline.staged_run(spark, base_dir, run_dir, warehouse)
     return counts
 
 

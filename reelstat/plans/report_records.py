@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.sinks.publish import new_version
+from reelstat.sinks.publish import new_run
 
 RECORD = "position int, status string, label string, total_ratings long, avg_rating double, error string"
 
@@ -37,7 +37,7 @@ def record_reports(spark: SparkSession, tables, history: str, reports: list[Call
     a failing one a row with status ``failed``, position 0 and its error; the
     other reports still run.
     """
-    run = new_version()
+    run = new_run()
     for report in reports:
         folder = os.path.join(history, f"run={run}", f"report={report.__name__}")
         outcome = None

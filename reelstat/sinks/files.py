@@ -6,6 +6,7 @@ and move no data through Python: only names and empty marker files.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +35,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def move_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a file to a name that is still free; False if the name is taken."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, dst)
+    target = fs.makeQualified(target)
+    fs.mkdirs(target.getParent())
+    kinds = jvm.org.apache.hadoop.fs.Options.Rename
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(_fs(spark, src)[1]), target, spark.sparkContext._gateway.new_array(kinds, 0))
+        return True
+    except Py4JJavaError:
+        if fs.exists(target):
+            return False
+        raise
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -114,7 +115,7 @@ def test_refreshes_replace_the_version_in_a_lasting_warehouse(spark, sf0001):
     jobs.full_refresh(spark, sf0001, warehouse=warehouse).count()
     first = publish.current_version(spark, warehouse)
     rows = jobs.full_refresh(spark, sf0001, warehouse=warehouse).collect()
-    assert publish.current_version(spark, warehouse) > first
+    assert publish.current_version(spark, warehouse) == first + 1
     published = publish.read_published(spark, warehouse)
     assert {r.tbl: r.rows for r in rows} == {name: df.count() for name, df in published.items()}
 
@@ -188,3 +189,58 @@ def test_audit_counts_every_published_column(spark, base, scratch):
             chars = sum(map(len, values)) if kind == "string" else None
             expected[name, column] = (len(values), len(set(values)), chars)
     assert got == expected
+
+
+def test_nothing_enters_the_warehouse_before_the_checks_pass(spark, base, scratch):
+    tables, seen = CleanTables(read_raw_sources(spark, base)).tables(), []
+
+    def stopped(written):
+        seen.append((written["movies"].count(), files.list_names(spark, scratch)))
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        publish.publish_checked(spark, tables, scratch, stopped)
+    assert seen == [(tables["movies"].count(), [])]
+    assert files.list_names(spark, scratch) == [] and not files.exists(spark, publish.tables_folder(scratch))
+    with pytest.raises(FileNotFoundError, match="no published version"):
+        publish.read_published(spark, scratch)
+
+
+def test_a_taken_version_number_is_not_overwritten(spark, base, scratch):
+    pipeline.full_refresh(spark, read_raw_sources(spark, base), scratch)
+    current, new = (os.path.join(scratch, name) for name in ("_versions/00000001.json", "new.json"))
+    before = files.read_text(spark, current)
+    files.write_text(spark, new, "later")
+    assert not files.move_new(spark, new, current)
+    assert files.read_text(spark, current) == before
+    assert files.move_new(spark, new, os.path.join(scratch, "_versions", "00000002.json"))
+
+
+def test_weekly_run_writes_each_clean_table_once(spark, base, scratch):
+    from reelstat.plans import jobs
+
+    jobs.weekly_staged_run(spark, base, scratch).collect()
+    area = publish.tables_folder(scratch)
+    written = [f for f, _, names in os.walk(area) if "_SUCCESS" in names and "/transform/" in f]
+    assert len(written) == 8
+    assert {os.path.dirname(df.inputFiles()[0]).removeprefix("file://") for df in publish.read_published(spark, scratch).values()} == set(written)
+
+
+def test_cleanup_spares_new_versions_and_other_processes(spark, base, scratch, monkeypatch):
+    now, days = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc), lambda n: dt.timedelta(days=n)
+    tables = CleanTables(read_raw_sources(spark, base)).tables()
+    small = {name: df.limit(3) for name, df in tables.items()}
+    for age in (40, 30, 20, 10, 0):
+        publish.publish_checked(spark, small, scratch, lambda written: None, now - days(age))
+    first = publish.read_published(spark, scratch, 1)["movies"].inputFiles()[0].removeprefix("file://")
+    running = publish.read_published(spark, scratch, 4)["movies"]
+    assert publish.remove_superseded(spark, scratch, keep=2, min_age=days(25), as_of=now) == ([1, 2], [])
+    assert publish.versions(spark, scratch) == [3, 4, 5] and not os.path.exists(first)
+    assert publish.remove_superseded(spark, scratch, keep=2, min_age=days(25), as_of=now) == ([], [])
+    monkeypatch.setattr(publish, "_written", set())  # as in a later process
+    removed, named = publish.remove_superseded(spark, scratch, keep=2, min_age=days(0), as_of=now)
+    assert removed == [] and len(named) == 8 and publish.versions(spark, scratch) == [3, 4, 5]
+    assert running.count() == 3
+    assert {(r.version, r.tbl) for r in publish.version_row_counts(spark, scratch).collect()} == {(v, t) for v in (3, 4, 5) for t in tables}
+    with pytest.raises(ValueError, match="current version"):
+        publish.remove_superseded(spark, scratch, keep=0)
