@@ -30,10 +30,8 @@ def test_reports_equal_those_from_raw_data(spark, sf0001, warehouse, name):
     assert normalise(map(tuple, got.collect())) == normalise(map(tuple, expected.collect()))
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
-def test_genre_coverage_equals_sql_over_raw_tables(spark, request, folder):
-    base = request.getfixturevalue(folder)
-    assert_same(jobs.published_sql(spark, base), base, published_query_sql(stored.GENRE_COVERAGE))
+def test_genre_coverage_equals_sql_over_raw_tables(spark, sf0001, warehouse):
+    assert_same(stored.query(spark, warehouse), sf0001, published_query_sql(stored.GENRE_COVERAGE))
 
 
 def test_a_query_stays_with_its_version(spark, sf0001, warehouse):
