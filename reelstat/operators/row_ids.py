@@ -2,18 +2,26 @@
 
 ``row_number()`` over an unpartitioned window sends every row to one task. Here
 rows are cut into blocks, each block is numbered by a partitioned window, and
-each block's offset comes from a small table of block sizes (one row per
-block) that is accumulated with a window over that small table only.
+block sizes are summed up in two levels: within groups of neighbouring blocks,
+then over the groups. A single task sees one row for each group only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _BLOCK = "__block"
 _LOCAL = "__local"
 _OFFSET = "__offset"
+_GROUP = "__group"
+BLOCKS_PER_GROUP = 4096
+
+
+def _before(window: WindowSpec) -> Column:
+    """Rows counted before the current row of a window over counts."""
+    return F.coalesce(F.sum("__n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def dense_row_ids(
@@ -21,6 +29,7 @@ def dense_row_ids(
     id_col: str,
     order_cols: list[str | Column],
     block_of: Column,
+    group_of: Column | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = 1, 2, 3, ... following ``block_of`` then ``order_cols``.
 
@@ -28,16 +37,19 @@ def dense_row_ids(
     or any deterministic expression (when any assignment will do). Block sizes
     bound the work of one window task, so they must not be skewed; callers
     derive blocks from a position range or from a hash of the row.
-    The table of block sizes holds one row per block; it is joined back on
+    ``group_of`` joins neighbouring blocks to groups and must not decrease
+    along the blocks, either; numbered blocks need none.
+    The table of block offsets holds one row per block; it is joined back on
     the block, which the numbered rows are already partitioned by, so only
     the small offsets table moves (the optimizer broadcasts it when small).
     """
     blocked = df.withColumn(_BLOCK, block_of)
-    sizes = blocked.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        _BLOCK,
-        (F.sum("__n").over(Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1))).alias(_OFFSET),
-    ).fillna({_OFFSET: 0})
+    group = F.floor(F.col(_BLOCK) / BLOCKS_PER_GROUP) if group_of is None else group_of
+    sizes = blocked.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("__n")).withColumn(_GROUP, group)
+    groups = sizes.groupBy(_GROUP).agg(F.sum("__n").alias("__n"))
+    groups = groups.select(_GROUP, _before(Window.orderBy(_GROUP)).alias("__start"))
+    inside = sizes.select(_BLOCK, _GROUP, _before(Window.partitionBy(_GROUP).orderBy(_BLOCK)).alias("__within"))
+    offsets = inside.join(groups, _GROUP).select(_BLOCK, (F.col("__start") + F.col("__within")).alias(_OFFSET))
     local = blocked.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_BLOCK).orderBy(*order_cols))
     )
@@ -74,4 +86,4 @@ def file_order_ids(df: DataFrame, id_col: str) -> DataFrame:
         ).alias("__split"),
         F.monotonically_increasing_id().alias("__mono"),
     )
-    return dense_row_ids(keyed, id_col, ["__mono"], F.col("__split")).drop("__split", "__mono")
+    return dense_row_ids(keyed, id_col, ["__mono"], F.col("__split"), F.col("__block.path")).drop("__split", "__mono")

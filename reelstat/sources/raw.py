@@ -122,7 +122,7 @@ def read_raw_csv(spark: SparkSession, base_dir: str, source: str, multiline: boo
     """Read one raw source from its headed CSV file (RFC 4180 quoting).
 
     Every field is read as text and bound by header name; types are applied by
-    ``normalise_source``. Free-text files may hold quoted newlines, so they are
+    ``normalise_source``. Text fields may hold quoted newlines, so their files are
     read with ``multiLine`` (one task per file); numeric files stay splittable.
     The file order is kept in ``line_no`` (see ``operators.row_ids``).
     """
@@ -132,7 +132,7 @@ def read_raw_csv(spark: SparkSession, base_dir: str, source: str, multiline: boo
     if not _exists(spark, path):
         raise MissingSourceError(f"raw source {source!r} not found at {path}")
     if multiline is None:
-        multiline = source in ("movies", "tags", "genome_tags")
+        multiline = source in ("movies", "links", "tags", "genome_tags")
     reader = (
         spark.read.option("header", True)
         .option("quote", '"')
