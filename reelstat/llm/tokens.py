@@ -35,7 +35,9 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        # Ids of control strings are whatever the library makes of the whole text.
+        controls = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([UNSAFE_SPACE.pattern, *controls]))
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -46,7 +48,7 @@ class WordEncoder:
         """16-bit ids of each text, as bytes."""
         out = []
         for text in texts:
-            if UNSAFE_SPACE.search(text):
+            if self.whole.search(text):
                 out.append(self._encode([text])[0])
                 continue
             first, *words = text.split(" ")
@@ -89,7 +91,8 @@ def unpack_frame(n_docs: int, n_ids: int, table: bytes, coded: bytes, checks: by
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Write the token ids of all documents to ``path``, in ascending ``doc_id`` order.
 
-    Each document is its whole text's ids and one id 0. Null and empty texts
+    Each document is its whole text's ids and one id 0. A control string of the tokenizer
+    within a text becomes its control id. Null and empty texts
     have only that end id; repeated rows are written as often as they occur;
     other columns are ignored. Files hold frames of about two million ids, a
     document never being split between frames.

@@ -97,6 +97,16 @@ def test_token_files_hold_whole_texts_in_order(docs, texts):
     assert sorted(map(tuple, tokens.tokenize_documents(docs).collect())) == expected
 
 
+def test_control_strings_get_the_ids_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["an <|endoftext|> inside", "<|endoftext|>", "a <|endoftext|><|endoftext|>b", "<|endoftext| > plain"]
+    expected = [e.ids for e in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, np.uint16).tolist() for ids in tokens.WordEncoder(file).encode(texts)] == expected
+    assert 50256 in expected[0] and 50256 not in expected[3]
+
+
 def test_mix_meets_targets_without_exceeding_repeats(spark):
     rows = [(k, "w " * (1 + k % 7), "abc"[min(2, k // 20)] if k % 50 else None) for k in range(400)] + [(999, None, "a")]
     plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
