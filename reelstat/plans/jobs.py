@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports, stored
+from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports, sessions, stored
 from reelstat.plans.report_records import read_records, record_reports
 from reelstat.session import fresh_dir
 from reelstat.sinks import publish
@@ -239,6 +239,10 @@ def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.user_retention(open_tables(spark, base_dir))
 
 
+def rating_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions.rating_sessions(open_tables(spark, base_dir))
+
+
 def dense_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """(line_no, ratingId): the clean ratings numbered without gaps in file order."""
     return cleaning.rating_ids(open_tables(spark, base_dir).rating_events)

@@ -23,6 +23,7 @@ UNORDERED = {
     "tag_usage",
     "genome_tag_coverage",
     "rater_type_summary",
+    "rating_sessions",
 }
 
 
