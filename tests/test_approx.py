@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstat.plans import jobs
+from reelstat.plans import approx, jobs
 from tests.conftest import data_root
 
 
@@ -38,6 +38,16 @@ def test_genre_popularity_estimates(spark, base):
         assert _within(a.distinct_users, e.distinct_users) and _within(a.movie_count, e.movie_count)
 
 
+def test_stored_sketches_serve_both_reports_without_the_ratings(spark, base, tmp_path):
+    tables = jobs.open_tables(spark, base)
+    approx.rating_sketches(tables).write.parquet(str(tmp_path / "sketches"))
+    stored = spark.read.parquet(str(tmp_path / "sketches"))
+    for report in (approx.yearly_rating_trend_approx, approx.genre_popularity_approx):
+        from_stored = report(tables, stored)
+        assert not any("raw_ratings" in file for file in from_stored.inputFiles())
+        assert from_stored.collect() == report(tables).collect()
+
+
 def test_genre_quartile_estimates_are_occurring_values_near_the_rank(spark, base):
     from pyspark.sql import functions as F
 
