@@ -43,6 +43,11 @@ class Layout:
             return {name for _, names in self.parts for name in names}
         return {f"{self.turns}[].{f}" if self.turns else f for f in (self.role, self.text)}
 
+    def fits(self, record: dict) -> bool:
+        """Whether the turns are a list of objects; a null list or turn counts as empty."""
+        turns = record[self.turns] if self.turns else None
+        return turns is None or isinstance(turns, list) and all(t is None or isinstance(t, dict) for t in turns)
+
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
         if self.parts:
             for role, names in self.parts:
@@ -67,17 +72,20 @@ LAYOUTS = (
 
 
 def _text(value: object) -> str:
+    """The text of a field; content parts are joined by a blank line, other values stay JSON."""
+    if isinstance(value, list):
+        return "\n\n".join(_text(part["text"] if isinstance(part, dict) and "text" in part else part) for part in value)
     return "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
-def field_paths(value: object, at: str = "") -> Iterator[str]:
-    """Paths of all leaf fields, such as ``messages[].role``; an empty list is a leaf."""
-    if isinstance(value, dict):
+def field_paths(value: object, leaves: set[str] = frozenset(), at: str = "") -> Iterator[str]:
+    """Paths of all leaf fields, such as ``messages[].role``; an empty list is a leaf, and so are ``leaves``."""
+    if isinstance(value, dict) and at not in leaves:
         for name, inner in value.items():
-            yield from field_paths(inner, f"{at}.{name}" if at else name)
-    elif isinstance(value, list) and value:
+            yield from field_paths(inner, leaves, f"{at}.{name}" if at else name)
+    elif isinstance(value, list) and value and at not in leaves:
         for inner in value:
-            yield from field_paths(inner, f"{at}[]")
+            yield from field_paths(inner, leaves, f"{at}[]")
     else:
         yield at
 
@@ -96,7 +104,8 @@ class LayoutTable:
 
     def __init__(self, layouts: tuple[Layout, ...] = LAYOUTS):
         self.layouts = sorted(layouts, key=lambda x: (not x.turns, -len(x.paths())))
-        self.known = set().union(*(x.paths() | {x.turns} for x in layouts))
+        self.leaves = set().union(*(x.paths() for x in layouts))
+        self.known = self.leaves | {x.turns for x in layouts}
         self.by_schema: dict[str, Layout | None] = {}
 
     def choose(self, found: set[str]) -> Layout | None:
@@ -105,16 +114,23 @@ class LayoutTable:
         return next(fitting, None) or next((x for x in self.layouts if x.turns and found == {x.turns}), None)
 
     def turns(self, record: str | None) -> list[tuple[str, str]]:
-        """Canonical (role, text) turns; an unknown layout gives one turn of role ``unknown`` with the raw record."""
+        """Canonical (role, text) turns.
+
+        An unknown layout, a malformed list of turns and text that is not JSON
+        give one turn of role ``unknown`` with the raw record.
+        """
         if record is None:
             return []
-        value = json.loads(record)
-        found = set(field_paths(value)) & self.known
+        try:
+            value = json.loads(record)
+        except (ValueError, RecursionError):
+            return [("unknown", record)]
+        found = set(field_paths(value, self.leaves)) & self.known
         schema = schema_fingerprint(found)
         if schema not in self.by_schema:
             self.by_schema[schema] = self.choose(found)
         layout = self.by_schema[schema]
-        return list(layout.read(value)) if layout else [("unknown", record)]
+        return list(layout.read(value)) if layout and layout.fits(value) else [("unknown", record)]
 
 
 def escape(text: str) -> str:

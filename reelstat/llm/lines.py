@@ -11,13 +11,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.storage import documents
+from reelstat.llm.storage import Carried, documents
 from reelstat.sinks.scratch import Scratch
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 SHARD_LINES = 1 << 19
 PASS_LINES = 1 << 23
+# Rows without an id count as the smallest id.
+NO_ID = -(1 << 63)
 
 
 def line_hashes(text: bytes, min_chars: int = MIN_CHARS) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -99,17 +101,20 @@ def drop_shared_lines(
     lines joined by newlines), ``n_lines`` and ``n_dropped``. Keys shorter
     than ``min_chars`` code points always stay. A null text counts as empty
     and has one line. Every row counts as a document; of rows that repeat the
-    largest id all keep their lines.
+    largest id all keep their lines. A row without an id has the smallest one.
+    A carried column named like a result is replaced by it.
 
     The index of shared lines is broadcast in parts of at most ``pass_lines``
     lines (about 40 bytes each), one pass over the documents for each part.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
+    spark, scratch, carried = docs.sparkSession, Scratch(docs.sparkSession), Carried(docs, carry)
+    names = [*carried.names]
+    doc_id = F.coalesce("doc_id", F.lit(NO_ID)).alias("reader")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, keys = [], []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc, text in zip(batch["reader"].to_pylist(), batch["text"]):
                 _, _, found = line_hashes(text.as_py() or b"", min_chars)
                 found = found if len(found) < 2 else np.unique(found, axis=0)
                 owners.append(np.full(len(found), doc))
@@ -119,7 +124,7 @@ def drop_shared_lines(
             yield pa.record_batch([pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(owner)], ["high", "low", "doc_id"])
 
     text = F.col("text").cast("binary").alias("text")
-    lines = docs.select("doc_id", text).mapInArrow(hashed, "high long, low long, doc_id long")
+    lines = docs.select(doc_id, text).mapInArrow(hashed, "high long, low long, doc_id long")
     shared = lines.groupBy("high", "low").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("owner"))
     shared = scratch.save(shared.where(F.col("documents") >= min_documents), "shared-lines")
     shards = max(1, -(-shared.count() // SHARD_LINES))
@@ -133,8 +138,7 @@ def drop_shared_lines(
     built = shared.withColumn("shard", shard).groupBy("shard").applyInArrow(indexed, "shard int, index binary")
     built = scratch.save(built, "line-index")
 
-    out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema)
-    marked = docs.select(*carry, F.col("doc_id").alias("reader"), text.alias("lines"), F.lit(None).cast("array<int>").alias("dropped"))
+    marked = docs.select(*carried.columns, doc_id, text.alias("lines"), F.lit(None).cast("array<int>").alias("dropped"))
 
     def probe(part) -> object:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +165,7 @@ def drop_shared_lines(
 
         return run
 
-    schema = ", ".join(x for x in (out, "reader long, lines binary, dropped array<int>") if x)
+    schema = marked.schema
     per_pass = max(1, pass_lines // SHARD_LINES)
     for first in range(0, shards, per_pass):
         rows = built.where(F.col("shard").between(first, first + per_pass - 1)).toLocalIterator()
@@ -178,12 +182,12 @@ def drop_shared_lines(
                 counts.append(len(lines))
                 kept.append(b"\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else b"\n".join(lines))
             yield pa.record_batch(
-                [*batch.columns[: len(carry)], pa.array(kept, pa.binary()), pa.array(counts, pa.int64()), pa.array(map(len, batch["dropped"].to_pylist()), pa.int64())],
-                [*carry, "kept", "n_lines", "n_dropped"],
+                [*batch.columns[: len(names)], pa.array(kept, pa.binary()), pa.array(counts, pa.int64()), pa.array(map(len, batch["dropped"].to_pylist()), pa.int64())],
+                [*names, "kept", "n_lines", "n_dropped"],
             )
 
-    done = marked.mapInArrow(joined, ", ".join(x for x in (out, "kept binary, n_lines long, n_dropped long") if x))
-    return done.withColumn("kept", F.col("kept").cast("string"))
+    done = marked.mapInArrow(joined, carried.with_fields(("kept", "binary"), ("n_lines", "long"), ("n_dropped", "long")))
+    return carried.restored(done.withColumn("kept", F.col("kept").cast("string")), "kept", "n_lines", "n_dropped")
 
 
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:

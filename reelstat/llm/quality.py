@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.labelled import SAMPLE_PER_CLASS, held_out, training_sample
-from reelstat.llm.storage import documents
+from reelstat.llm.storage import Carried, documents
 from reelstat.llm.toxicity import pieces, split_words
 
 DIMENSIONS = 24
@@ -208,12 +208,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, carry: list[str], per_clas
     At most ``per_class`` labelled documents of either class of
     ``labels.quality``, none held out, are broadcast as latent vectors; every
     document is compared with all of them. Returns the columns ``carry`` of
-    ``docs`` with ``score``. Null and empty texts score as a text without
+    ``docs`` with ``score``, which replaces a column of that name. Null and empty texts score as a text without
     terms; repeated rows score alike; without labels all scores are one half.
     """
     space = LatentSpace(*training_sample(docs, labels, "quality", per_class))
     space.words._forget()
-    model = docs.sparkSession.sparkContext.broadcast(space)
+    model, carried = docs.sparkSession.sparkContext.broadcast(space), Carried(docs, carry)
+    names = [*carried.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = model.value
@@ -221,10 +222,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, carry: list[str], per_clas
             for at in range(0, batch.num_rows, BLOCK_DOCUMENTS):
                 part = batch.slice(at, BLOCK_DOCUMENTS)
                 score = vote(space.place(part["scored"].to_pylist()), space.known, space.labels).astype(float)
-                yield pa.record_batch([*part.columns[:-1], pa.array(score)], [*carry, "score"])
+                yield pa.record_batch([*part.columns[:-1], pa.array(score)], [*names, "score"])
 
-    out = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*carry).schema)
-    return docs.select(*carry, F.col("text").cast("binary").alias("scored")).mapInArrow(run, out + "score double")
+    texts = docs.select(*carried.columns, F.col("text").cast("binary").alias("scored"))
+    return carried.restored(texts.mapInArrow(run, carried.with_fields(("score", "double"))), "score")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.labelled import SAMPLE_PER_CLASS, held_out, training_sample
-from reelstat.llm.storage import documents
+from reelstat.llm.storage import Carried, documents
 
 WINDOW, STRIDE = 32, 16
 HIDDEN = 6
@@ -283,12 +283,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, carry: list[str], per_cla
     Trains on at most ``per_class`` documents of either class of
     ``labels.toxic``, none of them held out, and scores all rows of ``docs``
     with every overlapping window. Returns the columns ``carry`` with
-    ``score``. Null, empty and wordless texts score as one window without
+    ``score``, which replaces a column of that name. Null, empty and wordless texts score as one window without
     words; repeated rows score alike. Without labels of both classes all
     scores are the same.
     """
     words, network = train_scorer(*training_sample(docs, labels, "toxic", per_class))
     model = docs.sparkSession.sparkContext.broadcast((words.odds, network.p))
+    carried = Carried(docs, carry)
+    names = [*carried.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, network = WordInputs([], np.zeros(0)), Network()
@@ -298,10 +300,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, carry: list[str], per_cla
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 score = sigmoid(scorer.logits(part["scored"].to_pylist()).astype(float))
-                yield pa.record_batch([*part.columns[:-1], pa.array(score)], [*carry, "score"])
+                yield pa.record_batch([*part.columns[:-1], pa.array(score)], [*names, "score"])
 
-    out = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*carry).schema)
-    return docs.select(*carry, F.col("text").cast("binary").alias("scored")).mapInArrow(run, out + "score double")
+    texts = docs.select(*carried.columns, F.col("text").cast("binary").alias("scored"))
+    return carried.restored(texts.mapInArrow(run, carried.with_fields(("score", "double"))), "score")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

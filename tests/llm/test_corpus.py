@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelstat.llm import chat, lines, mixing, passages, phrases, quality, rangecoder, simhash, tokens, toxicity, vectors
@@ -156,6 +157,18 @@ def test_shared_lines_stay_in_the_last_document_only(docs, texts, pass_lines, mo
         assert (row.kept, row.n_lines, row.n_dropped) == ("\n".join(kept), len(given), len(given) - len(kept))
 
 
+def test_shared_lines_of_rows_without_ids_and_with_clashing_columns(spark):
+    # The made-up line is shared by six rows; id 7 is the largest, and a missing id the smallest.
+    line = "This made-up line is long enough to count as shared."
+    rows = [(k, f"{k}\n{line}", "mine", 1) for k in (None, None, 1, 2, 3, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines string, N_Lines int")
+    got = lines.drop_shared_lines(docs, docs.columns)
+    assert got.columns == ["doc_id", "text", "lines", "kept", "n_lines", "n_dropped"]
+    assert {(r.doc_id, r.lines, r.n_lines, r.n_dropped) for r in got.collect()} == {(k, "mine", 2, int(k != 7)) for k in (None, 1, 2, 3, 7)}
+    nameless = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    assert {r.n_dropped for r in lines.drop_shared_lines(nameless, ["doc_id"]).collect()} == {0}
+
+
 @pytest.mark.parametrize("group_stretches", [50_000, 1])
 def test_repeated_passages_equal_brute_force(docs, group_stretches):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
@@ -198,7 +211,9 @@ def test_classifiers_part_unseen_documents(spark, score, label):
     unseen = [k for k in range(600) if zlib.crc32(str(k).encode()) % 5 == 0]
     right = [(got[k] >= 0.5) == ((k % 3 == 0) == (label == "toxic")) for k in unseen]
     assert np.mean(right) > 0.97 and all(0 <= s <= 1 for s in got.values()) and len(got) == 602
-    assert score(docs.limit(3), labels.limit(0), ["doc_id"]).count() == 3
+    clashing = docs.limit(3).selectExpr("doc_id", "text", "'mine' AS score", "1 AS scored", "2 AS `a.b`")
+    alike = score(clashing, labels.limit(0), clashing.columns)
+    assert alike.columns == ["doc_id", "text", "scored", "a.b", "score"] and {type(r.score) for r in alike.collect()} == {float}
 
 
 def test_quality_parts_documents_that_differ_by_words_only():
@@ -265,6 +280,12 @@ def test_records_of_any_layout_become_the_same_turns(spark):
     assert {tuple(chat.LayoutTable().turns(r)) for r in records} == {(("user", "Hi"), ("assistant", "Yo"))}
     assert chat.LayoutTable().turns('{"other": 1}') == [("unknown", '{"other": 1}')] and chat.LayoutTable().turns(None) == []
     assert chat.LayoutTable().turns('{"messages": [], "extra": 1}') == []
+    parts = '{"messages": [{"role": "user", "content": [{"type": "text", "text": "Look"}, "here", {"type": "image", "id": 1}]}, null]}'
+    assert chat.LayoutTable().turns(parts) == [("user", 'Look\n\nhere\n\n{"type": "image", "id": 1}'), ("", "")]
+    # Deliberately malformed records, made up for this test.
+    turn = '{"role": "user", "content": "Hi"}'
+    for bad in ('{"messages": "hi"}', f'{{"messages": [{turn}, "hi"]}}', '["hi"]', "5", "", "not JSON", '{"messages": [', "[" * 100_000):
+        assert chat.LayoutTable().turns(bad) == [("unknown", bad)]
     frame = spark.createDataFrame([(1, 0, records[0]), (2, 0, None)], "conv_id long, turn long, record string")
     assert [r.part for r in chat.format_chats(frame, "turn").collect()] == [0, 1]
 
