@@ -35,11 +35,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by numbers of their own, so ids may repeat or be null.
     """
     # Written first, as the numbers could differ if they were made twice.
-    numbered = Scratch(spark).save(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered.select(F.col("row_no").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_no"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))["row_no"]
-    kept = groups.join(numbered.select("row_no", "doc_id"), "row_no").groupBy("component_id").agg(first.alias("row_no"))
-    return numbered.join(kept, "row_no", "left_semi").select(*docs.columns)
+    whole = docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct(*docs.columns).alias("document"))
+    numbered = Scratch(spark).save(whole, "numbered")
+    doc_id = F.col("document.doc_id")
+    groups = near_duplicates(numbered.select(F.col("row_no").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row_no"), "component_id")
+    first = F.min(F.struct(doc_id.isNull(), doc_id.alias("doc_id"), "row_no"))["row_no"]
+    kept = groups.join(numbered, "row_no").groupBy("component_id").agg(first.alias("row_no"))
+    return numbered.join(kept, "row_no", "left_semi").select("document.*")
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
