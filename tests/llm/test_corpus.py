@@ -59,8 +59,8 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c = (prose(k, 200) for k in (1, 2, 3))
     rows = [(1, a), (1, a), (5, a), (7, b), (7, c), (2, c), (None, b), (None, a)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
-    assert sorted(map(tuple, kept)) == sorted([(1, a), (7, b), (2, c)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.withColumn("row_no", F.lit("mine")), "").collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, a, "mine"), (7, b, "mine"), (2, c, "mine")])
 
 
 def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
