@@ -26,58 +26,112 @@ def with_tenths(events: DataFrame) -> DataFrame:
     return events.withColumn("r10", tenths("rating"))
 
 
-def moments() -> list[Column]:
-    """count, sum and sum of squares of ``r10``."""
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.sum("r10").alias("s10"),
-        F.sum(F.col("r10") * F.col("r10")).alias("q10"),
-    ]
+def single_ratings(events: DataFrame) -> DataFrame:
+    """Rating events in the form of ``movie_rows``: every row is one rating."""
+    return with_tenths(events).select("*", F.lit(1).cast("bigint").alias("copies"), F.col("rating_date").alias("last_rating_date"))
 
 
-def movie_rating_stats(events: DataFrame) -> DataFrame:
-    """Per rated movie: n, s10, q10, min/max rating, first/last rating date."""
+def movie_rows(t, known: bool = False) -> DataFrame:
+    """Ratings for reports that need no users: movieId, rating, r10, copies, rating_date, last_rating_date.
+
+    A row stands for ``copies`` equal ratings of one movie and day, given
+    between the two dates. They come from the stored table ``movie_days`` if
+    ``t`` has one, and otherwise from the rating events. ``known`` leaves out
+    movies that the catalogue lacks.
+    """
+    stored = getattr(t, "movie_days", None)
+    if stored is not None:
+        return with_tenths(stored)
+    return single_ratings(t.rating_events if known else t.rating_candidates)
+
+
+def user_rows(t) -> DataFrame:
+    """Ratings for reports that need no movies: userId, n, s10, lowest and highest rating, earliest and latest date.
+
+    Rows of the stored table ``user_days`` if ``t`` has one, otherwise one row per rating.
+    """
+    stored = getattr(t, "user_days", None)
+    if stored is not None:
+        return stored
+    return with_tenths(t.rating_events).select(
+        "userId",
+        F.lit(1).cast("bigint").alias("n"),
+        F.col("r10").alias("s10"),
+        F.col("rating").alias("min_rating"),
+        F.col("rating").alias("max_rating"),
+        "rating_date",
+        F.col("rating_date").alias("last_rating_date"),
+    )
+
+
+def movie_day_counts(events: DataFrame) -> DataFrame:
+    """The table ``movie_days``: equal ratings of a movie on one day, counted."""
+    return events.groupBy("movieId", F.to_date("rating_date").alias("day"), "rating").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("rating_date").alias("rating_date"), F.max("rating_date").alias("last_rating_date")
+    )
+
+
+def user_day_counts(events: DataFrame) -> DataFrame:
+    """The table ``user_days``: what each user rated on one day, summed."""
     return (
         with_tenths(events)
-        .groupBy("movieId")
+        .groupBy("userId", F.to_date("rating_date").alias("day"))
         .agg(
-            *moments(),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("r10").alias("s10"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
-            F.min("rating_date").alias("first_rating_date"),
+            F.min("rating_date").alias("rating_date"),
             F.max("rating_date").alias("last_rating_date"),
         )
     )
 
 
+def sums() -> list[Column]:
+    """Number and sum of ratings over ``movie_rows``."""
+    return [F.sum("copies").alias("n"), F.sum(F.col("copies") * F.col("r10")).alias("s10")]
+
+
+def movie_rating_stats(rows: DataFrame) -> DataFrame:
+    """Per rated movie, from ``movie_rows``: n, s10, sum of squares q10, min/max rating, first/last rating date."""
+    return rows.groupBy("movieId").agg(
+        *sums(),
+        F.sum(F.col("copies") * F.col("r10") * F.col("r10")).alias("q10"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.min("rating_date").alias("first_rating_date"),
+        F.max("last_rating_date").alias("last_rating_date"),
+    )
+
+
 def known_movie_stats(t) -> DataFrame:
     """Per rated movie of the catalogue: the aggregate of ``movie_rating_stats``.
 
     Events are aggregated per movie before the known-movie check, which then
     joins one row per movie instead of every event.
     """
-    return movie_rating_stats(t.rating_candidates).join(t.movie_ids, "movieId", "left_semi")
+    return movie_rating_stats(movie_rows(t)).join(t.movie_ids, "movieId", "left_semi")
 
 
-def user_rating_stats(events: DataFrame) -> DataFrame:
+def user_rating_stats(t) -> DataFrame:
     """Per user: n, s10, min/max rating, first/last rating date."""
     return (
-        with_tenths(events)
+        user_rows(t)
         .groupBy("userId")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("r10").alias("s10"),
-            F.min("rating").alias("min_rating"),
-            F.max("rating").alias("max_rating"),
+            F.sum("n").alias("n"),
+            F.sum("s10").alias("s10"),
+            F.min("min_rating").alias("min_rating"),
+            F.max("max_rating").alias("max_rating"),
             F.min("rating_date").alias("first_rating_date"),
-            F.max("rating_date").alias("last_rating_date"),
+            F.max("last_rating_date").alias("last_rating_date"),
         )
     )
 
 
-def global_moments(events: DataFrame) -> tuple[Column, Column]:
-    """(N, S10) of all events as scalar subqueries, evaluated once per query."""
-    totals = with_tenths(events).agg(F.count(F.lit(1)).alias("N"), F.sum("r10").alias("S10"))
+def global_moments(t) -> tuple[Column, Column]:
+    """(N, S10) of all ratings as scalar subqueries, evaluated once per query."""
+    totals = user_rows(t).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("N"), F.sum("s10").alias("S10"))
     return totals.select("N").scalar(), totals.select("S10").scalar()
 
 
@@ -125,17 +179,16 @@ def genre_distinct_users(pairs: DataFrame) -> DataFrame:
     )
 
 
-def genre_rating_histogram(events: DataFrame, movie_genres: DataFrame) -> DataFrame:
+def genre_rating_histogram(t) -> DataFrame:
     """Per (genreId, rating): pair count, from a per-(movie, rating) histogram.
 
-    Like ``genre_pairs_frame`` this accepts rating candidates: the bridge join
-    drops unknown movies.
+    The bridge join drops unknown movies.
 
     Ratings take few distinct values, so the histogram is small whatever the
     number of events; exact percentiles are computed from it with weights.
     """
-    per_movie = events.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("cnt"))
-    return per_movie.join(movie_genres, "movieId").groupBy("genreId", "rating").agg(F.sum("cnt").alias("cnt"))
+    per_movie = movie_rows(t).groupBy("movieId", "rating").agg(F.sum("copies").alias("cnt"))
+    return per_movie.join(t.movie_genres, "movieId").groupBy("genreId", "rating").agg(F.sum("cnt").alias("cnt"))
 
 
 def avg3(n: str = "n", s10: str = "s10") -> Column:

@@ -32,9 +32,12 @@ from reelstat.plans.base import (
     global_moments,
     mean,
     known_movie_stats,
+    movie_rows,
     rating_year,
+    single_ratings,
+    sums,
     user_rating_stats,
-    with_tenths,
+    user_rows,
 )
 
 # Rater labels: generous, strict, average (Armenian, as the catalogue prints them).
@@ -73,7 +76,7 @@ def top_rated_movies(t: CleanTables, min_ratings: int = 500, n: int = 20) -> Dat
 
 # 2
 def most_active_users(t: CleanTables, n: int = 30) -> DataFrame:
-    users = user_rating_stats(t.rating_events)
+    users = user_rating_stats(t)
     order = [F.desc("total_ratings"), F.asc("userId")]
     return (
         users.select(
@@ -93,12 +96,11 @@ def most_active_users(t: CleanTables, n: int = 30) -> DataFrame:
 
 # 3
 def yearly_rating_trend(t: CleanTables) -> DataFrame:
-    ev = with_tenths(t.rating_events).withColumn("rating_year", rating_year())
-    by_movie = ev.groupBy("rating_year", "movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
+    by_movie = movie_rows(t, known=True).groupBy(rating_year().alias("rating_year"), "movieId").agg(*sums())
     years = by_movie.groupBy("rating_year").agg(
         F.sum("n").alias("n"), F.sum("s10").alias("s10"), F.count(F.lit(1)).alias("distinct_movies")
     )
-    users = ev.select("rating_year", "userId").distinct().groupBy("rating_year").agg(
+    users = user_rows(t).select(rating_year().alias("rating_year"), "userId").distinct().groupBy("rating_year").agg(
         F.count(F.lit(1)).alias("distinct_users")
     )
     return (
@@ -169,7 +171,7 @@ def most_rated_movies(t: CleanTables, n: int = 10) -> DataFrame:
 
 # 7
 def rating_distribution(t: CleanTables) -> DataFrame:
-    hist = t.rating_events.groupBy("rating").agg(F.count(F.lit(1)).alias("frequency"))
+    hist = movie_rows(t, known=True).groupBy("rating").agg(F.sum("copies").alias("frequency"))
     # One row per distinct DECIMAL(3,1) rating in range: at most 46 rows.
     total = F.sum("frequency").over(Window.partitionBy())
     return hist.select("rating", "frequency", percent_half_up(F.col("frequency"), total, 2).alias("percentage")).orderBy(
@@ -200,6 +202,17 @@ def _since(events: DataFrame, as_of: dt.datetime | None, years: int) -> DataFram
     return events.where(F.col("rating_date") >= cutoff_instant(as_of, years))
 
 
+def _rows_since(t: CleanTables, as_of: dt.datetime | None, years: int) -> DataFrame:
+    """``movie_rows`` at or after the cutoff; of counted days, the cutoff's own is read from the events."""
+    if getattr(t, "movie_days", None) is None:
+        return _since(single_ratings(t.rating_events), as_of, years)
+    cutoff = cutoff_instant(as_of, years)
+    next_day = F.date_trunc("day", cutoff).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    begun = single_ratings(t.rating_events.where((F.col("rating_date") >= cutoff) & (F.col("rating_date") < next_day)))
+    columns = ["rating_date", "r10", "copies"]
+    return movie_rows(t).where(F.col("rating_date") >= next_day).select(*columns).unionByName(begun.select(*columns))
+
+
 def _shift_years(value: dt.datetime, years: int) -> dt.datetime:
     """Same wall time ``years`` calendar years earlier; 29 February becomes 28."""
     try:
@@ -210,10 +223,10 @@ def _shift_years(value: dt.datetime, years: int) -> dt.datetime:
 
 # 8
 def monthly_rating_volume(t: CleanTables, years: int = 5, as_of: dt.datetime | None = None) -> DataFrame:
-    ev = _since(with_tenths(t.rating_events), as_of, years)
     return (
-        ev.groupBy(F.year("rating_date").cast("int").alias("yr"), F.month("rating_date").cast("int").alias("mo"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
+        _rows_since(t, as_of, years)
+        .groupBy(F.year("rating_date").cast("int").alias("yr"), F.month("rating_date").cast("int").alias("mo"))
+        .agg(*sums())
         .select("yr", "mo", F.col("n").alias("ratings_count"), avg3().alias("avg_rating"))
         .orderBy("yr", "mo")
     )
@@ -234,7 +247,7 @@ def top_movie_tags(t: CleanTables, n: int = 50, collation: str | None = None) ->
 # 10
 def unrated_movies(t: CleanTables) -> DataFrame:
     # Unknown movies never match a catalogue row, so candidates suffice here.
-    rated = t.rating_candidates.select("movieId").distinct()
+    rated = movie_rows(t).select("movieId").distinct()
     return (
         t.movies.join(rated, "movieId", "left_anti")
         .select("movieId", "title", "release_year")
@@ -245,8 +258,7 @@ def unrated_movies(t: CleanTables) -> DataFrame:
 # 11
 def rolling_movie_rating(t: CleanTables, window: int = 3) -> DataFrame:
     # The title join below drops unknown movies, so candidates suffice here.
-    ev = with_tenths(t.rating_candidates).withColumn("yr", rating_year())
-    yearly = ev.groupBy("movieId", "yr").agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
+    yearly = movie_rows(t).groupBy("movieId", rating_year().alias("yr")).agg(*sums())
     yearly = yearly.select("movieId", "yr", mean().alias("yr_avg"), F.col("n").alias("yr_count"))
     # At most one row per movie and year reaches this window.
     trailing = Window.partitionBy("movieId").orderBy("yr").rowsBetween(-(window - 1), 0)
@@ -419,8 +431,8 @@ def external_id_coverage(t: CleanTables) -> DataFrame:
 
 # 17
 def weekday_ratings(t: CleanTables) -> DataFrame:
-    ev = with_tenths(t.rating_events).withColumn("weekday_num", F.dayofweek("rating_date").cast("int"))
-    per_user = ev.groupBy("weekday_num", "userId").agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
+    weekday = F.dayofweek("rating_date").cast("int").alias("weekday_num")
+    per_user = user_rows(t).groupBy(weekday, "userId").agg(F.sum("n").alias("n"), F.sum("s10").alias("s10"))
     days = per_user.groupBy("weekday_num").agg(
         F.sum("n").alias("n"), F.sum("s10").alias("s10"), F.count(F.lit(1)).alias("distinct_users")
     )
@@ -476,7 +488,7 @@ def _round_stddev(n, s10, q10, sd):
 
 def _genre_quartiles(t: CleanTables) -> DataFrame:
     """Exact continuous quartiles per genre from the weighted rating histogram."""
-    hist = genre_rating_histogram(t.rating_candidates, t.movie_genres)
+    hist = genre_rating_histogram(t)
     q = hist.groupBy("genreId").agg(
         F.percentile(F.col("rating").cast("double"), [0.25, 0.5, 0.75], F.col("cnt")).alias("q")
     )
@@ -525,8 +537,8 @@ def user_bias_frame(
     With user mean S/(10n) and global mean G/(10N) the exact difference is
     D / (10 n N) where D = S*N - G*n; rounding and labelling use D exactly.
     """
-    N, G = global_moments(t.rating_events)
-    users = user_rating_stats(t.rating_events)
+    N, G = global_moments(t)
+    users = user_rating_stats(t)
     n = F.col("n").cast("decimal(38,0)")
     s = F.col("s10").cast("decimal(38,0)")
     Nd = N.cast("decimal(38,0)")
@@ -665,10 +677,10 @@ def genre_summary(t: CleanTables) -> DataFrame:
 
 # 28
 def yearly_summary(t: CleanTables) -> DataFrame:
-    ev = with_tenths(t.rating_events)
     return (
-        ev.groupBy(rating_year().alias("yr"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("r10").alias("s10"))
+        movie_rows(t, known=True)
+        .groupBy(rating_year().alias("yr"))
+        .agg(*sums())
         .select("yr", F.col("n").alias("total"), avg3().alias("avg_r"))
         .orderBy("yr")
     )
