@@ -26,31 +26,27 @@ def with_tenths(events: DataFrame) -> DataFrame:
     return events.withColumn("r10", tenths("rating"))
 
 
-def single_ratings(events: DataFrame) -> DataFrame:
-    """Rating events in the form of ``movie_rows``: every row is one rating."""
-    return with_tenths(events).select("*", F.lit(1).cast("bigint").alias("copies"), F.col("rating_date").alias("last_rating_date"))
-
-
 def movie_rows(t, known: bool = False) -> DataFrame:
     """Ratings for reports that need no users: movieId, rating, r10, copies, rating_date, last_rating_date.
 
-    A row stands for ``copies`` equal ratings of one movie and day, given
-    between the two dates. They come from the stored table ``movie_days`` if
+    A row stands for ``copies`` equal ratings of one movie and year, given
+    between the two dates. They come from the stored table ``movie_years`` if
     ``t`` has one, and otherwise from the rating events. ``known`` leaves out
     movies that the catalogue lacks.
     """
-    stored = getattr(t, "movie_days", None)
+    stored = getattr(t, "movie_years", None)
     if stored is not None:
         return with_tenths(stored)
-    return single_ratings(t.rating_events if known else t.rating_candidates)
+    events = with_tenths(t.rating_events if known else t.rating_candidates)
+    return events.select("*", F.lit(1).cast("bigint").alias("copies"), F.col("rating_date").alias("last_rating_date"))
 
 
 def user_rows(t) -> DataFrame:
     """Ratings for reports that need no movies: userId, n, s10, lowest and highest rating, earliest and latest date.
 
-    Rows of the stored table ``user_days`` if ``t`` has one, otherwise one row per rating.
+    Rows of the stored table ``user_weekdays`` if ``t`` has one, otherwise one row per rating.
     """
-    stored = getattr(t, "user_days", None)
+    stored = getattr(t, "user_weekdays", None)
     if stored is not None:
         return stored
     return with_tenths(t.rating_events).select(
@@ -64,18 +60,18 @@ def user_rows(t) -> DataFrame:
     )
 
 
-def movie_day_counts(events: DataFrame) -> DataFrame:
-    """The table ``movie_days``: equal ratings of a movie on one day, counted."""
-    return events.groupBy("movieId", F.to_date("rating_date").alias("day"), "rating").agg(
+def movie_year_counts(events: DataFrame) -> DataFrame:
+    """The table ``movie_years``: equal ratings of a movie in one year, counted."""
+    return events.groupBy("movieId", rating_year().alias("yr"), "rating").agg(
         F.count(F.lit(1)).alias("copies"), F.min("rating_date").alias("rating_date"), F.max("rating_date").alias("last_rating_date")
     )
 
 
-def user_day_counts(events: DataFrame) -> DataFrame:
-    """The table ``user_days``: what each user rated on one day, summed."""
+def user_weekday_sums(events: DataFrame) -> DataFrame:
+    """The table ``user_weekdays``: each user's ratings of one year on one day of the week, summed."""
     return (
         with_tenths(events)
-        .groupBy("userId", F.to_date("rating_date").alias("day"))
+        .groupBy("userId", rating_year().alias("yr"), F.dayofweek("rating_date").alias("weekday"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("r10").alias("s10"),

@@ -11,7 +11,7 @@ import pytest
 from reelstat.__main__ import main
 from reelstat.duckdb_sql import published_query_sql
 from reelstat.plans import jobs, profiles, reports, stored
-from reelstat.plans.pipeline import TableSet, with_daily_counts
+from reelstat.plans.pipeline import with_rating_counts
 from reelstat.sinks import publish
 from tests.helpers import assert_same, normalise
 
@@ -32,9 +32,9 @@ def test_reports_equal_those_from_raw_data(spark, sf0001, warehouse, name):
     assert normalise(map(tuple, got.collect())) == normalise(map(tuple, expected.collect()))
 
 
-def test_daily_counts_change_no_report_and_spare_reading_ratings(spark, warehouse):
+def test_rating_counts_change_no_report_and_spare_reading_ratings(spark, warehouse):
     plain = stored.open_version(spark, warehouse)
-    counted = with_daily_counts(plain)
+    counted = with_rating_counts(plain)
     ratings = set(plain.ratings.inputFiles())
     reading = set()
     options = {"monthly_rating_volume": {"as_of": dt.datetime(2019, 5, 14, 13, 30), "years": 4}}
@@ -42,22 +42,10 @@ def test_daily_counts_change_no_report_and_spare_reading_ratings(spark, warehous
         got, expected = (fn(t, **options.get(fn.__name__, {})) for t in (counted, plain))
         assert normalise(map(tuple, got.collect())) == normalise(map(tuple, expected.collect())), fn.__name__
         reading |= {fn.__name__} if fn in reports.CATALOGUE and ratings & set(got.inputFiles()) else set()
-    # Of the exported reports: users by genre, and the one day on which the monthly report begins.
+    # Of the exported reports: users by genre, and the months of the last years.
     assert reading == {"genre_popularity", "user_genre_breadth", "monthly_rating_volume"}
 
 
-def test_counted_days_split_where_the_monthly_report_begins(spark):
-    # One movie rated alike three times on one day, and once the day after.
-    rated = ["2020-03-05 08:00:00", "2020-03-05 12:00:00", "2020-03-05 20:00:00", "2020-03-06 00:00:00"]
-    rows = spark.createDataFrame([(1, k, 4.0, at) for k, at in enumerate(rated)], "movieId long, userId long, rating double, at string")
-    ratings = rows.selectExpr("movieId", "userId", "CAST(rating AS DECIMAL(3,1)) AS rating", "CAST(at AS TIMESTAMP_NTZ) AS rating_date", "userId AS ratingId")
-    counted = with_daily_counts(TableSet({"ratings": ratings}))
-    assert counted.movie_days.count() == 2
-    for hour, left in ((0, 4), (12, 3), (13, 2), (21, 1)):
-        [row] = reports.monthly_rating_volume(counted, years=1, as_of=dt.datetime(2021, 3, 5, hour)).collect()
-        assert (row.yr, row.mo, row.ratings_count) == (2020, 3, left)
-
-
 def test_genre_coverage_equals_sql_over_raw_tables(spark, sf0001, warehouse):
     assert_same(stored.query(spark, warehouse), sf0001, published_query_sql(stored.GENRE_COVERAGE))
 
