@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, quality, sampling
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import approx, catalogue, pipeline, profiles, recommender, reports, sessions, stored
+from reelstat.plans import approx, audiences, catalogue, pipeline, profiles, recommender, reports, sessions, stored
 from reelstat.plans.report_records import read_records, record_reports
 from reelstat.session import fresh_dir
 from reelstat.sinks import publish
@@ -259,6 +259,10 @@ def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue.similar_movies(open_tables(spark, base_dir))
 
 
+def also_liked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audiences.also_liked(open_tables(spark, base_dir))
+
+
 def movie_recommender(spark: SparkSession, base_dir: str, recommendations: str | None = None) -> DataFrame:
     """Write ten movies for every user to the new folder ``recommendations``; predictions of withheld ratings."""
     return recommender.movie_recommender(open_tables(spark, base_dir), recommendations or fresh_dir(spark, "recommendations"))

@@ -10,7 +10,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import approx, catalogue, profiles, reports, sessions
+from reelstat.plans import approx, audiences, catalogue, profiles, reports, sessions
 from reelstat.plans.pipeline import TableSet
 from reelstat.plans.views import register_views
 from reelstat.sinks.publish import read_published
@@ -26,7 +26,7 @@ def report_names() -> list[str]:
 def _reports() -> dict:
     return {
         name: fn
-        for module in (reports, profiles, approx, catalogue, sessions)
+        for module in (reports, profiles, approx, catalogue, sessions, audiences)
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__ and next(iter(inspect.signature(fn).parameters), None) == "t"
     }

@@ -24,6 +24,7 @@ UNORDERED = {
     "genome_tag_coverage",
     "rater_type_summary",
     "rating_sessions",
+    "also_liked",
 }
 
 
