@@ -23,12 +23,14 @@ def tile_buckets(rows: DataFrame, node: str, tile_rows: int = TILE_ROWS) -> Data
     Buckets of one row are dropped. Within a partition rows are sorted so that
     a tile pair (``bucket``, ``low``, ``high``) is contiguous; ``side`` tells
     which of the two tiles a row belongs to (0 for both sides of a tile with
-    itself).
+    itself). Both sides of the join with the bucket sizes are shuffled: rows
+    that were exploded from a small table look small to the optimizer, which
+    would otherwise collect them all for a broadcast.
     """
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("bucket_rows")).where("bucket_rows > 1")
     tiles = F.ceil(F.col("bucket_rows") / tile_rows).cast("int")
     dealt = (
-        rows.join(sizes, "bucket")
+        rows.join(sizes.hint("merge"), "bucket")
         .withColumn("tiles", tiles)
         .withColumn("own", F.pmod(F.xxhash64(node), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelstat.llm import chat, lines, mixing, passages, phrases, quality, rangecoder, simhash, tokens, toxicity, vectors
-from reelstat.llm.links import Forest
+from reelstat.llm.links import Forest, tile_buckets
 
 DOCS = "doc_id long, text string, source string, n_words string, score int"
 WORDS = "amber birch cedar delta ember fjord grove heath islet jetty knoll lagoon mesa notch oasis prairie quarry ridge".split()
@@ -301,3 +301,11 @@ def test_control_strings_in_chats_come_back(spark):
     turns = "".join(f"{r}\n{t}\n" for _, _, r, t in rows[:-1])
     assert got[1].turns_sha256 == hashlib.sha256(turns.encode()).hexdigest()
     assert got[1].loss_chars == len(said[1]) + len(said[3]) and (got[2].n_turns, got[2].loss_chars) == (1, 0)
+
+
+def test_bucket_rows_are_never_broadcast(spark, tmp_path):
+    spark.range(1000).toDF("node").write.parquet(str(tmp_path / "nodes"))
+    nodes = spark.read.parquet(str(tmp_path / "nodes"))
+    dealt = tile_buckets(nodes.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(20)))), "node")
+    assert "Broadcast" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert dealt.count() == 20_000
