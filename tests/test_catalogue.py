@@ -14,6 +14,7 @@ import pytest
 from reelstat.operators import matching
 from reelstat.plans import catalogue, jobs, recommender
 from reelstat.session import fresh_dir
+from reelstat.sinks.scratch import Scratch
 
 
 def test_repeated_entries_carry_over_any_chain(spark):
@@ -81,3 +82,19 @@ def test_recommendations_beat_movie_means_and_are_unseen(spark, sf001):
     assert set(best.userId) == set(seen.index)
     for user, own in best.groupby("userId"):
         assert not seen[user] & set(own.movieId) and len(own) == min(10, len(movies - seen[user]))
+
+
+def test_recommending_compares_few_of_the_movies_alike(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(recommender, "DEPTH", 4)
+    monkeypatch.setattr(recommender, "best_matches", lambda q, i, *more: compared.append(i.count()) or matching.best_matches(q, i, *more))
+    offset, kinds = {m: (m * 37 % 101) / 100 for m in range(100)}, {0: [1], 1: [2, 1]}
+    taste, seen = {1: {1: 0.5, 2: -0.25}, 2: {1: -0.5}}, {1: {30, 71}, 2: set(range(0, 60, 2))}
+    movies = spark.createDataFrame([(m, offset[m], kinds[m % 2]) for m in offset], "movieId long, offset double, genres array<long>")
+    users = spark.createDataFrame([(u, 1.0, taste[u]) for u in taste], "userId long, base double, tastes map<long,double>")
+    ratings = spark.createDataFrame([(u, m) for u in seen for m in seen[u]], "userId long, movieId long")
+    got = {(r.userId, r.rank): r.movieId for r in recommender.recommend(ratings, users, movies, Scratch(spark), k=3).collect()}
+    for u in taste:
+        score = {m: offset[m] + sum(taste[u].get(g, 0) for g in kinds[m % 2]) / len(kinds[m % 2]) for m in offset if m not in seen[u]}
+        assert [got[u, k] for k in (1, 2, 3)] == sorted(score, key=lambda m: (-round(score[m], 9), m))[:3]
+    assert min(compared) == 8
