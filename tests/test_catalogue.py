@@ -98,3 +98,11 @@ def test_recommending_compares_few_of_the_movies_alike(spark, monkeypatch):
         score = {m: offset[m] + sum(taste[u].get(g, 0) for g in kinds[m % 2]) / len(kinds[m % 2]) for m in offset if m not in seen[u]}
         assert [got[u, k] for k in (1, 2, 3)] == sorted(score, key=lambda m: (-round(score[m], 9), m))[:3]
     assert min(compared) == 8
+
+
+def test_profiles_are_copied_once_for_many_lookups(spark, monkeypatch):
+    together = []
+    monkeypatch.setattr(catalogue, "best_matches", lambda q, i, k, *rows: together.extend(rows) or matching.best_matches(q, i, k, *rows))
+    scores = spark.createDataFrame([(m, 1, 0.5) for m in range(4)], "movieId long, tagId long, relevance double")
+    assert catalogue.similar_movies(SimpleNamespace(genome_scores=scores), k=2).count() == 8
+    assert together == [4 * matching.ITEM_ROWS]
