@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import numpy as np
 
@@ -23,3 +24,17 @@ def test_only_groups_of_blocks_are_ordered_in_one_task(spark):
     windows = re.findall(r"windowspecdefinition\(([^)]*)", plan._jdf.queryExecution().optimizedPlan().toString())
     whole = [w for w in windows if re.match(r"\S+ ASC", w)]  # ordered without a partition
     assert len(windows) == 3 and len(whole) == 1 and whole[0].startswith("__group")
+
+
+def test_file_rows_are_numbered_in_file_order_without_moving_them(spark):
+    folder = tempfile.mkdtemp(prefix="reelstat-lines-")
+    spark.range(1, 5001, 1, 3).selectExpr("lpad(id, 12, '0') AS place").write.mode("overwrite").csv(folder, header=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        numbered = row_ids.file_order_ids(spark.read.csv(folder, header=True), "line_no")
+        assert [(int(r.place), r.line_no) for r in numbered.orderBy("place").collect()] == [(k, k) for k in range(1, 5001)]
+        assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
