@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators.cleaning import CleanTables
-from reelstat.plans import approx, profiles, reports
+from reelstat.plans import approx, profiles, reports, sessions
 from reelstat.plans.base import genre_pairs_frame
+from reelstat.plans.pipeline import SUMMARY_REPORTS, with_movie_years
 from reelstat.sources import read_raw_sources
 from tests.conftest import data_root
 
@@ -93,3 +94,31 @@ def test_ratings_of_a_hot_movie_are_joined_to_genres_by_several_tasks(tables, sp
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def _shuffles(df, spark) -> int:
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_ratings_are_shuffled_once_to_drop_repeats_and_unknown_movies(tables, spark):
+    plan = _plan(tables.rating_events)
+    assert _shuffles(tables.rating_events, spark) == 2  # the ratings and the movie ids
+    # Rows are shuffled before they are grouped, so no task groups a whole file split.
+    assert plan.index("partial_min_by") < plan.index("REPARTITION_BY_COL")
+
+
+def test_summary_reports_can_share_one_count_of_the_ratings(tables):
+    counted = with_movie_years(tables)
+    for fn in SUMMARY_REPORTS:
+        assert "raw_ratings" not in _plan(fn(counted)), fn.__name__
+        assert fn(counted).collect() == fn(tables).collect()
+
+
+def test_sittings_are_summed_up_before_they_are_shuffled(tables, spark):
+    plan = _plan(sessions.rating_sessions(tables))
+    movies = [line for line in plan.splitlines() if "hashpartitioning" in line and "movieId" in line and "session_no" in line]
+    assert not movies
