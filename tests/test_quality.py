@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelstat.operators import quality
 from reelstat.plans import jobs
 from reelstat.duckdb_sql import operator_sql
 from tests.conftest import data_root
@@ -15,3 +16,16 @@ from tests.helpers import assert_same
 def test_quality_job_matches_sql(spark, name, dataset):
     base = str(data_root() / dataset)
     assert_same(getattr(jobs, name)(spark, base), base, operator_sql(name))
+
+
+def test_repeated_keys_are_counted_from_blocks_of_keys(spark):
+    tables = jobs.open_tables(spark, str(data_root() / "sf0.001")).tables()
+    ids = [*range(-100, 1000), 5, 5, 700, -1, None, None]
+    tags = spark.createDataFrame([(i, "tag") for i in ids], "tagId bigint, tag string")
+    found = quality.constraint_violations({**tables, "genome_tags": tags})
+    counts = {r.check_name: r.violations for r in found.where("tbl = 'genome_tags'").collect()}
+    # 5, 700, -1 and the missing id are each on more than one row.
+    assert counts == {"pk": 4, "not_null_tagId": 2, "not_null_tag": 0, "width_tag": 0}
+    blocks = quality._key_blocks(spark.range(6400).withColumnRenamed("id", "tagId"), ["tagId"], {})
+    assert blocks.count() == 100
+    assert blocks.where("__rows != 64 OR __keys != 64").count() == 0
