@@ -94,3 +94,11 @@ def test_later_files_may_number_their_lines_anew(spark):
         sink = run_rating_stream(spark, source, movies, out, ckpt)
     got = sorted((r.userId, float(r.rating)) for r in sink.clean_events(spark).collect())
     assert got == [(1, 4.0), (2, 3.0), (3, 5.0)]
+
+
+def test_arrivals_are_hashed_and_never_sorted(spark):
+    from reelstat.streaming.ratings import first_arrivals
+
+    rows = spark.range(10).selectExpr("id AS userId", "id AS movieId", "id AS timestamp", "4.0D AS rating", "id AS line_no")
+    plan = first_arrivals(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
