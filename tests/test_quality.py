@@ -26,6 +26,6 @@ def test_repeated_keys_are_counted_from_blocks_of_keys(spark):
     counts = {r.check_name: r.violations for r in found.where("tbl = 'genome_tags'").collect()}
     # 5, 700, -1 and the missing id are each on more than one row.
     assert counts == {"pk": 4, "not_null_tagId": 2, "not_null_tag": 0, "width_tag": 0}
-    blocks = quality._key_blocks(spark.range(6400).withColumnRenamed("id", "tagId"), ["tagId"], {})
+    blocks = quality._key_blocks(spark.range(6400).withColumnRenamed("id", "tagId"), ["tagId"])
     assert blocks.count() == 100
     assert blocks.where("__rows != 64 OR __keys != 64").count() == 0
