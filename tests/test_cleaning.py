@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstat.operators.cleaning import CleanTables, drop_counts
+from reelstat.operators.cleaning import CleanTables, deal_out, drop_counts
 from reelstat.duckdb_sql import clean_table_sql
 from reelstat.sources import read_raw_sources
 from tests.helpers import assert_same
@@ -50,3 +50,15 @@ def test_drop_counts_reconcile_with_clean_counts(dataset, spark):
     ]:
         removed = sum(v for (s, _), v in counts.items() if s == source)
         assert raw[source].count() - removed == tables.table(clean).count(), source
+
+
+def test_more_ratings_are_dealt_out_in_more_parts(spark, tmp_path):
+    folder = str(tmp_path / "some ratings")
+    spark.range(20_000).selectExpr("id AS userId", "id % 500 AS movieId").repartition(2).write.parquet(folder)
+    ratings = spark.read.parquet(folder)
+    size = sum(f.stat().st_size for f in (tmp_path / "some ratings").glob("*.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    for parts in (2 * cores, 6 * cores):
+        dealt = deal_out(ratings, "movieId", bytes_per_part=-(-size // parts))
+        assert parts - 1 <= dealt.rdd.getNumPartitions() <= parts
+        assert sorted(dealt.collect()) == sorted(ratings.collect())
