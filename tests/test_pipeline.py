@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -244,3 +245,27 @@ def test_cleanup_spares_new_versions_and_other_processes(spark, base, scratch, m
     assert {(r.version, r.tbl) for r in publish.version_row_counts(spark, scratch).collect()} == {(v, t) for v in (3, 4, 5) for t in tables}
     with pytest.raises(ValueError, match="current version"):
         publish.remove_superseded(spark, scratch, keep=0)
+
+
+def test_long_report_is_exported_in_order_without_one_task_sorting_or_counting_it(spark, scratch):
+    # Made-up titles: some hold line breaks and quotes.
+    title = F.when(F.col("id") % 7 == 0, F.lit('a "b"\n\nc')).when(F.col("id") % 11 == 0, F.lit('"\nd')).otherwise(F.lit("plain"))
+
+    def long_report(_):
+        return spark.range(40_000).repartition(5).select("id", title.alias("title")).orderBy("id")
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        statuses = pipeline.export_reports(spark, None, scratch, [long_report], numbered=False)
+        assert [tuple(r) for r in pipeline.export_summary(spark, scratch, statuses).collect()] == [("long_report", "long_report.csv", 40_000)]
+        counted = pipeline.csv_row_counts(spark, [os.path.join(scratch, "long_report.csv")])
+        assert spark.read.text(counted.inputFiles()).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with open(os.path.join(scratch, "long_report.csv"), encoding="utf-8-sig", newline="") as file:
+        rows = list(csv.reader(file))
+    assert [int(r[0]) for r in rows[1:]] == list(range(40_000))
+    assert rows[78] == ["77", 'a "b"\n\nc'] and rows[12] == ["11", '"\nd']
+    assert [n for n in os.listdir(scratch) if not n.startswith(".")] == ["long_report.csv"]
